@@ -20,9 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+STREAM_LOG = "_spark_metadata"
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """A folder written by Spark is complete once its job committed the ``_SUCCESS`` marker."""
-    return exists(spark, join(path, SUCCESS_MARKER))
+    """A folder written by a batch job is complete once it committed the ``_SUCCESS`` marker; a
+    streaming file sink's folder is read through its commit log, which lists only committed files."""
+    return exists(spark, join(path, SUCCESS_MARKER)) or exists(spark, join(path, STREAM_LOG))
 
 
 def join(*parts: str) -> str:
