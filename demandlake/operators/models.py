@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,27 @@ def poisson_weight(seed: int, *keys: Column) -> Column:
     for k, c in reversed(bounds):
         out = F.when(u < F.lit(c), F.lit(k)).otherwise(out)
     return out
+
+
+def binned_auc(scored: DataFrame, label: str, score: Column, bins: int = 10_000) -> float | None:
+    """Area under the ROC curve from per-bin positive and negative counts (scores in one bin are ties).
+
+    One aggregate to at most ``bins`` rows, then a running sum over those rows; the trapezoid rule over
+    tied scores gives the usual tie-averaged AUC. NULL when either class is absent.
+    """
+    binned = scored.select(
+        F.least(F.floor(score * bins), F.lit(bins - 1)).alias("_bin"), F.col(label).cast("double").alias("_y")
+    )
+    counts = binned.groupBy("_bin").agg(F.sum("_y").alias("_pos"), F.sum(1 - F.col("_y")).alias("_neg"))
+    down = Window.orderBy(F.col("_bin").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    curve = counts.select(
+        "_pos", "_neg", F.sum("_pos").over(down).alias("_tp"), F.sum("_neg").over(down).alias("_fp")
+    )
+    area = curve.agg(
+        F.sum(F.col("_neg") * (F.col("_tp") - F.col("_pos") / 2)).alias("_area"),
+        F.sum("_pos").alias("_p"),
+        F.sum("_neg").alias("_n"),
+    ).first()
+    if not area or not area["_p"] or not area["_n"]:
+        return None
+    return float(area["_area"] / (area["_p"] * area["_n"]))
