@@ -28,7 +28,14 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
 
-    spark = SparkSession.builder.appName(f"demandlake-{args.stage}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"demandlake-{args.stage}")
+        # Runtime re-planning: coalesce small shuffle partitions, split skewed ones.
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .getOrCreate()
+    )
     inputs = refresh.RawInputs.in_folder(args.data_dir)
     lake = Lakehouse(args.lake)
     months = args.months or None

@@ -7,18 +7,27 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlake.sources.fs import files_state
+
 # A dimension is broadcast only when it has at most this many rows; above it the join shuffles instead.
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+# Row counts (capped) of checked dimensions, keyed by plan and the state of the files it reads.
+_CHECKED: dict[tuple, int] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` provably holds at most ``max_rows`` rows, else ``df`` unchanged.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the bound is exceeded; above
-    the bound the planner falls back to a shuffled (sort-merge) join.
+    the bound the planner falls back to a shuffled (sort-merge) join. The result is remembered for the same
+    plan over unchanged files.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows, files_state(df.sparkSession, df.inputFiles()))
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if _CHECKED[key] <= max_rows else df
 
 
 def integer_key(text_col: str) -> F.Column:

@@ -351,3 +351,33 @@ def sample_trips(
 ) -> DataFrame:
     """A uniform Bernoulli sample of clean trips: each row kept independently with probability ``fraction``."""
     return _clean(spark, data_dir, months).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# --- further views -------------------------------------------------------------------------------------
+
+
+def borough_fee_uptake(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Per pickup borough since the policy start: trips, trips charged the fee, revenue and share charged.
+
+    Trips are first reduced to one row per pickup zone; the lookup is joined to those rows (a repeated id
+    counts the zone under each of its rows, no match gives a NULL borough) and summed per borough.
+    """
+    after = gold.after_policy(_clean(spark, data_dir, months))
+    charged = F.coalesce(F.col("cbd_congestion_fee") > 0, F.lit(False))
+    per_zone = after.groupBy("pickup_zone_id").agg(
+        F.count(F.lit(1)).alias("_trips"), F.count_if(charged).alias("_charged"), F.sum("cbd_congestion_fee").alias("_fee")
+    )
+    named = attach_lookup(per_zone, gold.zones(spark, data_dir), "pickup_zone_id", "LocationID", {"Borough": "borough"})
+    out = named.groupBy("borough").agg(
+        F.sum("_trips").cast("bigint").alias("total_trips"),
+        F.sum("_charged").cast("bigint").alias("trips_charged_cbd_fee"),
+        F.sum("_fee").alias("total_cbd_fee_revenue"),
+    )
+    return out.withColumn("pct_trips_charged_cbd_fee", share_pct("trips_charged_cbd_fee", "total_trips"))
+
+
+def dropoff_demand_shift(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Per dropoff zone: mean daily arrivals before and after the policy start (over days with arrivals)
+    and the % change, since the charge applies to trips into the zone as much as out of it."""
+    daily = compare.daily_totals(_clean(spark, data_dir, months), ["dropoff_zone_id"])
+    return compare.period_shift(daily, ["dropoff_zone_id"])

@@ -29,6 +29,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, join(path, SUCCESS_MARKER)) or exists(spark, join(path, STREAM_LOG))
 
 
+def files_state(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, length, modification time) of every file under ``paths``: a key that changes when data does."""
+    out = []
+    for path in paths:
+        hpath, fs = _path(spark, path)
+        if not fs.exists(hpath):
+            out.append((path, -1, -1))
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return tuple(sorted(out))
+
+
 def join(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])

@@ -48,6 +48,10 @@ def _with_multiplicity(df: DataFrame, counts: Counter) -> DataFrame:
     return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).drop("_copy")
 
 
+# Months held by a set of source files, keyed by the files' (path, length, modification time).
+_MONTHS_SEEN: dict[tuple, frozenset[str]] = {}
+
+
 @dataclass(frozen=True)
 class TripTables:
     """Delivered trip tables whose rows carry ``source_month``; one table per file layout."""
@@ -62,12 +66,16 @@ class TripTables:
         return spark.read.parquet(path)
 
     def months_present(self, spark: SparkSession, months: Sequence[str]) -> set[str]:
-        wanted = sorted(set(months))
-        found = union_all(
-            self._read(spark, p).select("source_month").where(F.col("source_month").isin(wanted))
-            for p in self.paths
-        ).distinct()
-        return {r.source_month for r in found.collect()}
+        return set(months) & self.all_months(spark)
+
+    def all_months(self, spark: SparkSession) -> frozenset[str]:
+        """Every ``source_month`` the tables hold: one scan of that single column per version of the files,
+        remembered for as long as no file changes."""
+        key = fs.files_state(spark, list(self.paths))
+        if key not in _MONTHS_SEEN:
+            found = union_all(self._read(spark, p).select("source_month") for p in self.paths).distinct()
+            _MONTHS_SEEN[key] = frozenset(r.source_month for r in found.collect())
+        return _MONTHS_SEEN[key]
 
     def read(self, spark: SparkSession, months: Sequence[str], check: bool = True) -> DataFrame:
         """All rows of the listed months in the raw schema; a month listed n times appears n times."""
