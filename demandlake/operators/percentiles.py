@@ -1,9 +1,11 @@
-"""Exact and approximate order statistics per group.
+"""Exact and approximate order statistics per group, without gathering any group in one task.
 
-Exact statistics first count each distinct value per group (a partial/final aggregate, so a hot group's
-repeated values collapse before the shuffle), then walk the sorted distinct values of each group with a
-running count. The window buffers one group's *distinct* values and spills to disk when they outgrow
-memory, so no group is ever materialised as a whole list of rows.
+Exact statistics narrow down the value at the wanted rank by histogram refinement. Each (group, quantile)
+keeps a bracket ``[lo, hi]`` known to hold the target position and the number of values below it. One pass
+counts the values of every open bracket into ``bins`` equal-width buckets (a partial/final aggregate, so a
+group holding a third of all rows is counted by every task in parallel) and keeps the bucket containing the
+target. Once a bracket holds at most ``final_rows`` values, or a single distinct value, those few values are
+ranked exactly. The bracket table has one row per group and quantile; it is broadcast behind a size check.
 """
 
 from __future__ import annotations
@@ -13,31 +15,83 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlake.operators.joins import bounded_broadcast
+from demandlake.sources.fs import shared_root
+
 
 def exact_percentiles(
-    df: DataFrame, group: Sequence[str], value: str, quantiles: dict[str, float], count_name: str = "n"
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    quantiles: dict[str, float],
+    count_name: str = "n",
+    bins: int = 1024,
+    final_rows: int = 50_000,
+    max_rounds: int = 12,
 ) -> DataFrame:
-    """Per group: the row count and, for each quantile q, the value at position ``ceil(q * n)`` (1-based)
-    among the group's values sorted ascending, repeats kept. Results are input values, never interpolated.
-    NULL values are ignored.
+    """Per group: the count of non-NULL values and, for each quantile q, the value at position
+    ``ceil(q * n)`` (1-based) of the group's values sorted ascending, repeats kept (NaN sorts last).
+    Results are input values, never interpolated.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_k"))
-    by_group = Window.partitionBy(*group)
-    running = Window.partitionBy(*group).orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, 0)
-    walked = counts.select(
-        *group,
-        value,
-        F.sum("_k").over(running).alias("_upto"),
-        (F.sum("_k").over(running) - F.col("_k")).alias("_before"),
-        F.sum("_k").over(by_group).alias("_n"),
+    group = list(group)
+    vals = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    finite = ~F.isnan("_v")
+    stats = vals.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(~finite).alias("_nan"),
+        F.min(F.when(finite, F.col("_v"))).alias("_lo"),
+        F.max(F.when(finite, F.col("_v"))).alias("_hi"),
+    )
+    per_q = F.explode(F.array(*[F.struct(F.lit(k).alias("q"), F.lit(float(p)).alias("p")) for k, p in quantiles.items()]))
+    brackets = stats.select(*group, "_n", "_nan", "_lo", "_hi", per_q.alias("_qq")).select(
+        *group, "_n", "_nan", "_lo", "_hi", F.col("_qq.q").alias("_q"),
+        F.greatest(F.ceil(F.col("_qq.p") * F.col("_n")), F.lit(1)).cast("long").alias("_t"),
+        F.lit(0).cast("long").alias("_below"), (F.col("_n") - F.col("_nan")).alias("_cnt"),
+    )
+    shared_root(df.sparkSession)
+    brackets = brackets.checkpoint(eager=True)
+    keys = [*group, "_q"]
+    is_nan_answer = F.col("_t") > F.col("_n") - F.col("_nan")
+    narrow_enough = (F.col("_cnt") <= final_rows) | (F.col("_lo") == F.col("_hi")) | is_nan_answer
+
+    for _ in range(max_rounds):
+        open_ = brackets.where(~narrow_enough).select(*keys, "_lo", "_hi", "_below", "_t")
+        if open_.limit(1).count() == 0:
+            break
+        rows = vals.join(bounded_broadcast(open_), group).where(
+            finite & (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+        )
+        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * bins), F.lit(bins - 1))
+        hist = rows.groupBy(*keys, bucket.alias("_b")).agg(
+            F.count(F.lit(1)).alias("_k"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
+        )
+        upto = F.sum("_k").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
+        hist = hist.withColumn("_upto", upto).join(bounded_broadcast(open_.select(*keys, "_below", "_t")), keys)
+        hit = (F.col("_below") + F.col("_upto") - F.col("_k") < F.col("_t")) & (F.col("_below") + F.col("_upto") >= F.col("_t"))
+        chosen = hist.where(hit).select(
+            *keys, F.col("_bmin").alias("_nlo"), F.col("_bmax").alias("_nhi"),
+            (F.col("_below") + F.col("_upto") - F.col("_k")).alias("_nbelow"), F.col("_k").alias("_ncnt"),
+        )
+        brackets = brackets.join(chosen, keys, "left").select(
+            *group, "_n", "_nan", F.coalesce("_nlo", "_lo").alias("_lo"), F.coalesce("_nhi", "_hi").alias("_hi"), "_q", "_t",
+            F.coalesce("_nbelow", "_below").alias("_below"), F.coalesce("_ncnt", "_cnt").alias("_cnt"),
+        ).checkpoint(eager=True)
+
+    settled = brackets.select(
+        *keys, F.when(is_nan_answer, F.lit(float("nan"))).when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("_single"),
+    )
+    to_rank = brackets.where(~is_nan_answer & (F.col("_lo") != F.col("_hi"))).select(*keys, "_lo", "_hi", "_below", "_t")
+    in_bracket = vals.join(bounded_broadcast(to_rank), group).where(
+        finite & (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    )
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy("_v"))
+    ranked = in_bracket.withColumn("_pos", position).where(F.col("_pos") == F.col("_t") - F.col("_below")).select(
+        *keys, F.col("_v").alias("_ranked")
     )
-    aggs = [F.first("_n").alias(count_name)]
-    for name, q in quantiles.items():
-        target = F.ceil(F.lit(q) * F.col("_n"))
-        # The value whose run of positions (_before, _upto] holds the target position.
-        hit = (F.col("_before") < target) & (F.col("_upto") >= target)
-        aggs.append(F.max(F.when(hit, F.col(value))).alias(name))
-    return walked.groupBy(*group).agg(*aggs)
+    answers = settled.join(ranked, keys, "left").select(*keys, F.coalesce("_single", "_ranked").alias("_answer"))
+    counts = brackets.select(*group, "_n").dropDuplicates(group)
+    wide = answers.groupBy(*group).agg(*[F.max(F.when(F.col("_q") == k, F.col("_answer"))).alias(k) for k in quantiles])
+    return counts.join(wide, group).select(*group, F.col("_n").alias(count_name), *quantiles.keys())
 
 
 def approx_percentiles(

@@ -19,7 +19,7 @@ from demandlake import config
 from demandlake.functions.calendar import day_of_week, month_key_index
 from demandlake.functions.numeric import pct_change, ratio, share_pct
 from demandlake.operators import compare
-from demandlake.operators.joins import attach_lookup
+from demandlake.operators.joins import attach_lookup, bounded_broadcast
 from demandlake.operators.percentiles import approx_percentiles, exact_percentiles
 from demandlake.operators.ranking import first_k_per_group
 from demandlake.plans import gold
@@ -279,7 +279,11 @@ def fare_outliers(
     spark: SparkSession, data_dir: str, months: Sequence[str] | None = None, threshold: float = 5.0
 ) -> DataFrame:
     """Trips whose fare per mile lies more than ``threshold`` median absolute deviations from their
-    pickup zone's median fare per mile (zones with a zero deviation are skipped)."""
+    pickup zone's median fare per mile (zones with a zero deviation are skipped).
+
+    The per-zone statistics (one row per zone) are broadcast back to the trips behind a size check, so
+    the trips of a hot zone are never shuffled to a single task.
+    """
     trips = _clean(spark, data_dir, months).select(
         "pickup_zone_id", "pickup_datetime", "dropoff_datetime", "fare_amount", "trip_distance",
         ratio("fare_amount", "trip_distance").alias("fare_per_mile"),
@@ -287,10 +291,11 @@ def fare_outliers(
     medians = exact_percentiles(trips, ["pickup_zone_id"], "fare_per_mile", {"zone_median": 0.5}).select(
         "pickup_zone_id", "zone_median"
     )
-    with_median = trips.join(medians, "pickup_zone_id")
-    deviation = with_median.withColumn("_dev", F.abs(F.col("fare_per_mile") - F.col("zone_median")))
+    deviation = trips.join(bounded_broadcast(medians), "pickup_zone_id").withColumn(
+        "_dev", F.abs(F.col("fare_per_mile") - F.col("zone_median"))
+    )
     mads = exact_percentiles(deviation, ["pickup_zone_id"], "_dev", {"zone_mad": 0.5}).select("pickup_zone_id", "zone_mad")
-    flagged = deviation.join(mads, "pickup_zone_id").where(
+    flagged = deviation.join(bounded_broadcast(mads), "pickup_zone_id").where(
         (F.col("zone_mad") > 0) & (F.col("_dev") > F.lit(threshold) * F.col("zone_mad"))
     )
     return flagged.select(

@@ -180,3 +180,24 @@ def test_counterfactual_covers_every_after_day(spark, small_dir):
     rows = models.counterfactual_demand_forecast(spark, small_dir).collect()
     assert rows and all(r.fit_days == 96 for r in rows)
     assert all(r.forecast_avg_daily_after >= 0 for r in rows)
+
+
+def test_exact_percentiles_refine_large_groups_exactly(spark):
+    import random
+
+    from demandlake.operators.percentiles import exact_percentiles
+
+    rnd = random.Random(5)
+    rows = [(1, rnd.choice([0.5, 2.0, 2.0, 7.25]) if i % 3 else rnd.random() * 100) for i in range(400)]
+    rows += [(2, float(i % 4)) for i in range(50)] + [(3, float("nan")), (3, 1.0), (3, float("nan"))]
+    df = spark.createDataFrame(rows, "g int, v double")
+    qs = {"q10": 0.1, "med": 0.5, "p90": 0.9}
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", qs, final_rows=7, bins=4).collect()}
+    for g in (1, 2, 3):
+        values = sorted((v for gg, v in rows if gg == g), key=lambda x: (math.isnan(x), x))
+        n = len(values)
+        assert got[g].n == n
+        for name, q in qs.items():
+            expected = values[max(math.ceil(q * n), 1) - 1]
+            value = getattr(got[g], name)
+            assert (math.isnan(expected) and math.isnan(value)) or value == expected, (g, name, value, expected)
