@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -73,9 +74,13 @@ def gold_refresh(spark: SparkSession, lake: Lakehouse, zones_path: str | None =
     """
     clean_df = read_clean(spark, lake)
     zones = read_zone_lookup(spark, zones_path or lake.landing.zones_path)
+    tables = build_gold_tables(clean_df, zones)
+    # The three tables are independent: write them as concurrent Spark jobs sharing the cluster.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        written = dict(zip(tables, pool.map(lambda item: write_counted(item[1], lake.gold_path(item[0])), tables.items())))
     counts: dict[str, int] = {}
-    for name, df in build_gold_tables(clean_df, zones).items():
-        counts[name] = write_counted(df, lake.gold_path(name))
+    for name in tables:
+        counts[name] = written[name]
         logger.info("aggregate table %s: %d rows", name, counts[name])
     return counts
 
