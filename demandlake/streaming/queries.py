@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlake import config
+from demandlake.plans import gold
 from demandlake.sources import fs
 from demandlake.sources.lake import Lakehouse, read_clean
 from demandlake.streaming import trips
 from demandlake.streaming.trips import ArrivingFiles
 
 
+HOURLY_MEASURES = ["trip_count", "total_revenue", "avg_fare_per_mile", "avg_trip_distance", "avg_duration_minutes"]
+
+
 def _lake(spark: SparkSession, purpose: str) -> Lakehouse:
     return Lakehouse(fs.new_run_folder(spark, purpose))
 
@@ -55,7 +59,7 @@ def stream_zone_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, "stream-hourly")
     path, checkpoint = _out(lake, "zone_hourly_metrics")
     trips.stream_zone_hourly_metrics(spark, _files(data_dir), path, checkpoint)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*gold.HOURLY_KEYS, *HOURLY_MEASURES)
 
 
 def stream_monthly_fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:

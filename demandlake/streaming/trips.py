@@ -136,10 +136,44 @@ def stream_late_rows(spark: SparkSession, files: ArrivingFiles, path: str, check
 # --- continuously maintained aggregates -----------------------------------------------------------------
 
 
+def _merge_by_day(path: str, keys: list[str], day: str = "pickup_date"):
+    """foreachBatch sink for update mode: rewrite only the day partitions a batch touched.
+
+    The batch holds the new values of changed groups. For the days it touches, the stored rows of other
+    groups are kept and the changed groups replaced, then only those day partitions are overwritten
+    (dynamic partition overwrite). Replaying a batch writes the same values again.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.checkpoint(eager=True)
+        days = [r[0] for r in changed.select(day).distinct().collect()]
+        if not days:
+            return
+        merged = changed
+        if fs.is_complete(spark, path):
+            stored = spark.read.parquet(path).where(F.col(day).isin(days)).select(*changed.columns)
+            merged = stored.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
+            merged = merged.checkpoint(eager=True)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
+
+    return write
+
+
 def stream_zone_hourly_metrics(spark: SparkSession, files: ArrivingFiles, path: str, checkpoint: str) -> None:
-    """Keep the zone-hour metrics table current; no row is dropped for lateness."""
+    """Keep the zone-hour metrics table current; no row is dropped for lateness.
+
+    The running aggregates live in the state store; each micro-batch emits only the groups it changed
+    (update mode) and rewrites only the pickup days those groups belong to.
+    """
+    fs.shared_root(spark)
     metrics = gold.build_zone_hourly_metrics(clean(raw_stream(spark, files)))
-    run_until_caught_up(_complete_aggregate(metrics, path, checkpoint))
+    writer = (
+        metrics.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_merge_by_day(path, gold.HOURLY_KEYS))
+    )
+    run_until_caught_up(writer)
 
 
 def stream_monthly_fee_summary(spark: SparkSession, files: ArrivingFiles, path: str, checkpoint: str) -> None:

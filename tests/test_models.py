@@ -115,7 +115,9 @@ def test_approx_fare_quartiles_respect_the_rank_error(spark, mid_dir):
 
 def test_approx_distinct_pairs_within_five_percent(spark, mid_dir):
     trips = _clean_pd(spark, mid_dir)
-    exact = trips.groupby("pickup_year_month").apply(lambda g: len(set(zip(g.pickup_zone_id, g.dropoff_zone_id))))
+    exact = trips.groupby("pickup_year_month")[["pickup_zone_id", "dropoff_zone_id"]].apply(
+        lambda g: len(set(zip(g.pickup_zone_id, g.dropoff_zone_id)))
+    )
     for r in analytics.approx_distinct_od_pairs(spark, mid_dir).collect():
         assert abs(r.distinct_pairs - exact[r.pickup_year_month]) <= 0.05 * exact[r.pickup_year_month]
 

@@ -96,3 +96,23 @@ def test_windowed_counts_close_windows_and_drop_later_rows(spark, tmp_path):
     streams.stream_windowed_zone_counts(spark, files, out, ck, lateness="1 hour")
     rows = spark.read.parquet(out).where(F.col("window_start") == datetime(2025, 2, 1, 8, 0)).collect()
     assert [r.trip_count for r in rows] == [2]
+
+
+def test_hourly_metrics_stream_merges_late_files_into_the_days_they_touch(spark, small_dir, tmp_path):
+    from demandlake.streaming.queries import HOURLY_MEASURES
+
+    files = _arrivals(small_dir, tmp_path / "arrivals")
+    out, ck = str(tmp_path / "hourly"), str(tmp_path / "ck")
+    streams.stream_zone_hourly_metrics(spark, files, out, ck)
+    shutil.copy(f"{small_dir}/{config.TRIPS_TABLE}.parquet", tmp_path / "arrivals" / f"{config.TRIPS_TABLE}.resent.parquet")
+    streams.stream_zone_hourly_metrics(spark, files, out, ck)
+    streams.stream_zone_hourly_metrics(spark, files, out, ck)
+    got = spark.read.parquet(out).select(*gold.HOURLY_KEYS, *HOURLY_MEASURES)
+    months = sorted(silver.source(small_dir).months_present(spark, ["2024-09", "2024-10", "2024-11", "2024-12", "2025-01", "2025-02", "2025-03", "2025-04"]))
+    raw = silver.union_months(spark, small_dir, months)
+    current = raw.where(F.col("source_month") >= "2024-12")
+    batch = gold.build_zone_hourly_metrics(silver.clean(raw.unionByName(current)))
+    left, right = normalise(got.collect()), normalise(batch.collect())
+    assert len(left) == len(right)
+    for a, b in zip(left, right):
+        assert a[:6] == b[:6] and all(abs(x - y) < 1e-9 * max(1.0, abs(y)) for x, y in zip(a[6:], b[6:]) if x is not None)
