@@ -2,7 +2,8 @@
 
     spark-submit demandlake/jobs/cli.py full-refresh --data-dir s3a://raw/taxi --lake s3a://lake/taxi 2025-01 2025-02
 
-Months are positional ``yyyy-MM`` values; none means the default six months.
+Months are positional ``yyyy-MM`` values; none means the default six months. ``stream-clean`` processes
+every file that has arrived in ``--data-dir`` since the last run (its checkpoint lives under ``--lake``).
 """
 
 from __future__ import annotations
@@ -15,17 +16,19 @@ import sys
 from pyspark.sql import SparkSession
 
 from demandlake.jobs import refresh
-from demandlake.sources.lake import Lakehouse
+from demandlake.sources.lake import Lakehouse, read_clean
+from demandlake.streaming import trips as streams
+from demandlake.streaming.trips import ArrivingFiles
 from demandlake.sources.landing import land_months
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="demandlake")
-    parser.add_argument("stage", choices=["land", "silver", "gold", "full-refresh", "replace-months"])
+    parser.add_argument("stage", choices=["land", "silver", "gold", "full-refresh", "replace-months", "stream-clean"])
     parser.add_argument("--data-dir", required=True, help="folder of the delivered trip tables and zone lookup")
     parser.add_argument("--lake", required=True, help="root folder of the lakehouse tables")
     parser.add_argument("months", nargs="*", help="yyyy-MM months; none means the default six")
-    args = parser.parse_args(argv)
+    args = parser.parse_intermixed_args(argv)
     logging.basicConfig(level=logging.INFO)
 
     spark = (
@@ -45,6 +48,9 @@ def main(argv: list[str] | None = None) -> int:
         result = refresh.silver_refresh(spark, lake.landing, lake, months)
     elif args.stage == "gold":
         result = refresh.gold_refresh(spark, lake)
+    elif args.stage == "stream-clean":
+        streams.stream_clean_trips(spark, ArrivingFiles.delivered_tables(args.data_dir), lake)
+        result = {"clean_rows": read_clean(spark, lake).count()}
     elif args.stage == "replace-months":
         result = refresh.replace_month_partitions(spark, lake.landing, lake, months or [])
     else:

@@ -50,22 +50,26 @@ def join(*parts: str) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide shared folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide shared folder named by ``spark.checkpoint.dir``, also registered as the
+    checkpoint folder of the session's context.
 
     In local mode with no setting, a fresh folder under the system temporary directory is registered as
     the checkpoint folder; on a cluster the setting is required, because a machine-local folder would not
     be visible to executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if configured and not current:
+        context.setCheckpointDir(configured)
+    if configured or current:
+        return configured or current
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     import tempfile
 
     local = tempfile.mkdtemp(prefix="demandlake-")
-    spark.sparkContext.setCheckpointDir(local)
+    context.setCheckpointDir(local)
     return local
 
 

@@ -180,3 +180,17 @@ def test_refresh_by_request_records_failures_and_goes_on(spark, delivered, tmp_p
     out = refresh.refresh_by_request(spark, inputs, lake, requests)
     assert [(o.request_id, o.status, o.raw_count) for o in out] == [(1, "ok", 1), (2, "failed", None), (3, "ok", 2)]
     assert read_clean(spark, lake).count() == 2
+
+
+def test_command_line_runs_a_full_refresh(spark, delivered, tmp_path, capsys):
+    import json
+
+    from demandlake.jobs.cli import main
+
+    lake = str(tmp_path / "lake")
+    assert main(["full-refresh", "--data-dir", delivered, "--lake", lake, "2024-11", "2025-01"]) == 0
+    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert counts["clean_trips"] == 2 and counts["monthly_cbd_fee_summary"] == 1
+    assert main(["land", "--data-dir", delivered, "--lake", lake, "2025-01"]) == 0
+    landed = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert [r["action"] for r in landed] == ["present"]
