@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force versions, exact counts or their error bounds."""
+"""Queries without DuckDB SQL, checked against brute-force versions, exact counts or their error bounds."""
 
 from __future__ import annotations
 
