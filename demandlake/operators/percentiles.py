@@ -6,6 +6,7 @@ counts the values of every open bracket into ``bins`` equal-width buckets (a par
 group holding a third of all rows is counted by every task in parallel) and keeps the bucket containing the
 target. Once a bracket holds at most ``final_rows`` values, or a single distinct value, those few values are
 ranked exactly. The bracket table has one row per group and quantile; it is broadcast behind a size check.
+When no group holds more than ``final_rows`` values to begin with, the values are ranked directly.
 """
 
 from __future__ import annotations
@@ -48,6 +49,9 @@ def exact_percentiles(
         F.greatest(F.ceil(F.col("_qq.p") * F.col("_n")), F.lit(1)).cast("long").alias("_t"),
         F.lit(0).cast("long").alias("_below"), (F.col("_n") - F.col("_nan")).alias("_cnt"),
     )
+    largest = stats.agg(F.max(F.col("_n") - F.col("_nan"))).first()[0] or 0
+    if largest <= final_rows:
+        return _rank_directly(vals, stats, group, quantiles, count_name)
     shared_root(df.sparkSession)
     brackets = brackets.checkpoint(eager=True)
     keys = [*group, "_q"]
@@ -94,6 +98,24 @@ def exact_percentiles(
     return counts.join(wide, group).select(*group, F.col("_n").alias(count_name), *quantiles.keys())
 
 
+def _rank_directly(
+    vals: DataFrame, stats: DataFrame, group: list[str], quantiles: dict[str, float], count_name: str
+) -> DataFrame:
+    """The answer when no group holds more than the final-step bound: count each distinct value per group,
+    walk them in order with a running count, and keep the value whose positions cover each target."""
+    counts = vals.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_k"))
+    running = Window.partitionBy(*group).orderBy(F.col("_v").asc()).rowsBetween(Window.unboundedPreceding, 0)
+    walked = counts.select(*group, "_v", "_k", F.sum("_k").over(running).alias("_upto")).join(
+        bounded_broadcast(stats.select(*group, "_n")), group
+    )
+    aggs = [F.first("_n").alias(count_name)]
+    for name, q in quantiles.items():
+        target = F.greatest(F.ceil(F.lit(float(q)) * F.col("_n")), F.lit(1))
+        hit = (F.col("_upto") - F.col("_k") < target) & (F.col("_upto") >= target)
+        aggs.append(F.max(F.when(hit, F.col("_v"))).alias(name))
+    return walked.groupBy(*group).agg(*aggs)
+
+
 def approx_percentiles(
     df: DataFrame, group: Sequence[str], value: str, quantiles: dict[str, float], accuracy: int = 10_000
 ) -> DataFrame:

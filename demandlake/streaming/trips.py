@@ -155,6 +155,8 @@ def _merge_by_day(path: str, keys: list[str], day: str = "pickup_date"):
             stored = spark.read.parquet(path).where(F.col(day).isin(days)).select(*changed.columns)
             merged = stored.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
             merged = merged.checkpoint(eager=True)
+        # One task (and one file) per day: a day holds at most one row per zone and hour.
+        merged = merged.repartition(day)
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
 
     return write
