@@ -4,9 +4,9 @@ Exact statistics narrow down the value at the wanted rank by histogram refinemen
 keeps a bracket ``[lo, hi]`` known to hold the target position and the number of values below it. One pass
 counts the values of every open bracket into ``bins`` equal-width buckets (a partial/final aggregate, so a
 group holding a third of all rows is counted by every task in parallel) and keeps the bucket containing the
-target. Once a bracket holds at most ``final_rows`` values, or a single distinct value, those few values are
-ranked exactly. The bracket table has one row per group and quantile; it is broadcast behind a size check.
-When no group holds more than ``final_rows`` values to begin with, the values are ranked directly.
+target. Once a bracket holds at most ``final_rows`` distinct values, or a single one, those are ranked
+exactly. The bracket table has one row per group and quantile; it is broadcast behind a size check. When no
+group has more than ``final_rows`` distinct values to begin with, the values are ranked directly.
 """
 
 from __future__ import annotations
@@ -33,27 +33,38 @@ def exact_percentiles(
     """Per group: the count of non-NULL values and, for each quantile q, the value at position
     ``ceil(q * n)`` (1-based) of the group's values sorted ascending, repeats kept (NaN sorts last).
     Results are input values, never interpolated.
+
+    The source is read once, into a table of (group, value, copies) kept in the shared checkpoint folder
+    (its partial aggregate collapses repeated values inside each task). Every later step reads that table.
+    The result (one row per group) is materialised too, so using it more than once repeats no work.
     """
     group = list(group)
-    vals = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    shared_root(df.sparkSession)
     finite = ~F.isnan("_v")
-    stats = vals.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(~finite).alias("_nan"),
+    counts = (
+        df.select(*group, F.col(value).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy(*group, "_v")
+        .agg(F.count(F.lit(1)).alias("_k"))
+        .checkpoint(eager=True)
+    )
+    stats = counts.groupBy(*group).agg(
+        F.sum("_k").alias("_n"),
+        F.coalesce(F.sum(F.when(~finite, F.col("_k"))), F.lit(0)).alias("_nan"),
+        F.count(F.lit(1)).alias("_distinct"),
         F.min(F.when(finite, F.col("_v"))).alias("_lo"),
         F.max(F.when(finite, F.col("_v"))).alias("_hi"),
-    )
+    ).checkpoint(eager=True)
+    widest = stats.agg(F.max("_distinct")).first()[0] or 0
+    if widest <= final_rows:
+        return _rank_directly(counts, stats, group, quantiles, count_name).checkpoint(eager=True)
+
     per_q = F.explode(F.array(*[F.struct(F.lit(k).alias("q"), F.lit(float(p)).alias("p")) for k, p in quantiles.items()]))
-    brackets = stats.select(*group, "_n", "_nan", "_lo", "_hi", per_q.alias("_qq")).select(
+    brackets = stats.select(*group, "_n", "_nan", "_lo", "_hi", "_distinct", per_q.alias("_qq")).select(
         *group, "_n", "_nan", "_lo", "_hi", F.col("_qq.q").alias("_q"),
         F.greatest(F.ceil(F.col("_qq.p") * F.col("_n")), F.lit(1)).cast("long").alias("_t"),
-        F.lit(0).cast("long").alias("_below"), (F.col("_n") - F.col("_nan")).alias("_cnt"),
-    )
-    largest = stats.agg(F.max(F.col("_n") - F.col("_nan"))).first()[0] or 0
-    if largest <= final_rows:
-        return _rank_directly(vals, stats, group, quantiles, count_name)
-    shared_root(df.sparkSession)
-    brackets = brackets.checkpoint(eager=True)
+        F.lit(0).cast("long").alias("_below"), F.col("_distinct").alias("_cnt"),
+    ).checkpoint(eager=True)
     keys = [*group, "_q"]
     is_nan_answer = F.col("_t") > F.col("_n") - F.col("_nan")
     narrow_enough = (F.col("_cnt") <= final_rows) | (F.col("_lo") == F.col("_hi")) | is_nan_answer
@@ -62,19 +73,19 @@ def exact_percentiles(
         open_ = brackets.where(~narrow_enough).select(*keys, "_lo", "_hi", "_below", "_t")
         if open_.limit(1).count() == 0:
             break
-        rows = vals.join(bounded_broadcast(open_), group).where(
+        rows = counts.join(bounded_broadcast(open_), group).where(
             finite & (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
         )
         bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * bins), F.lit(bins - 1))
         hist = rows.groupBy(*keys, bucket.alias("_b")).agg(
-            F.count(F.lit(1)).alias("_k"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
+            F.sum("_k").alias("_k"), F.count(F.lit(1)).alias("_d"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
         )
         upto = F.sum("_k").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
         hist = hist.withColumn("_upto", upto).join(bounded_broadcast(open_.select(*keys, "_below", "_t")), keys)
         hit = (F.col("_below") + F.col("_upto") - F.col("_k") < F.col("_t")) & (F.col("_below") + F.col("_upto") >= F.col("_t"))
         chosen = hist.where(hit).select(
             *keys, F.col("_bmin").alias("_nlo"), F.col("_bmax").alias("_nhi"),
-            (F.col("_below") + F.col("_upto") - F.col("_k")).alias("_nbelow"), F.col("_k").alias("_ncnt"),
+            (F.col("_below") + F.col("_upto") - F.col("_k")).alias("_nbelow"), F.col("_d").alias("_ncnt"),
         )
         brackets = brackets.join(chosen, keys, "left").select(
             *group, "_n", "_nan", F.coalesce("_nlo", "_lo").alias("_lo"), F.coalesce("_nhi", "_hi").alias("_hi"), "_q", "_t",
@@ -85,25 +96,25 @@ def exact_percentiles(
         *keys, F.when(is_nan_answer, F.lit(float("nan"))).when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("_single"),
     )
     to_rank = brackets.where(~is_nan_answer & (F.col("_lo") != F.col("_hi"))).select(*keys, "_lo", "_hi", "_below", "_t")
-    in_bracket = vals.join(bounded_broadcast(to_rank), group).where(
+    in_bracket = counts.join(bounded_broadcast(to_rank), group).where(
         finite & (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     )
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy("_v"))
-    ranked = in_bracket.withColumn("_pos", position).where(F.col("_pos") == F.col("_t") - F.col("_below")).select(
+    running = F.sum("_k").over(Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    walked = in_bracket.withColumn("_upto", F.col("_below") + running)
+    ranked = walked.where((F.col("_upto") - F.col("_k") < F.col("_t")) & (F.col("_upto") >= F.col("_t"))).select(
         *keys, F.col("_v").alias("_ranked")
     )
     answers = settled.join(ranked, keys, "left").select(*keys, F.coalesce("_single", "_ranked").alias("_answer"))
-    counts = brackets.select(*group, "_n").dropDuplicates(group)
     wide = answers.groupBy(*group).agg(*[F.max(F.when(F.col("_q") == k, F.col("_answer"))).alias(k) for k in quantiles])
-    return counts.join(wide, group).select(*group, F.col("_n").alias(count_name), *quantiles.keys())
+    result = stats.select(*group, "_n").join(wide, group).select(*group, F.col("_n").alias(count_name), *quantiles.keys())
+    return result.checkpoint(eager=True)
 
 
 def _rank_directly(
-    vals: DataFrame, stats: DataFrame, group: list[str], quantiles: dict[str, float], count_name: str
+    counts: DataFrame, stats: DataFrame, group: list[str], quantiles: dict[str, float], count_name: str
 ) -> DataFrame:
-    """The answer when no group holds more than the final-step bound: count each distinct value per group,
-    walk them in order with a running count, and keep the value whose positions cover each target."""
-    counts = vals.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_k"))
+    """The answer when no group has more distinct values than the final-step bound: walk each group's
+    distinct values in order with a running count of copies and keep the value covering each target."""
     running = Window.partitionBy(*group).orderBy(F.col("_v").asc()).rowsBetween(Window.unboundedPreceding, 0)
     walked = counts.select(*group, "_v", "_k", F.sum("_k").over(running).alias("_upto")).join(
         bounded_broadcast(stats.select(*group, "_n")), group

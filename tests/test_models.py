@@ -194,7 +194,7 @@ def test_exact_percentiles_refine_large_groups_exactly(spark):
     rows += [(2, float(i % 4)) for i in range(50)] + [(3, float("nan")), (3, 1.0), (3, float("nan"))]
     df = spark.createDataFrame(rows, "g int, v double")
     qs = {"q10": 0.1, "med": 0.5, "p90": 0.9}
-    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", qs, final_rows=7, bins=4).collect()}
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", qs, final_rows=3, bins=4).collect()}
     for g in (1, 2, 3):
         values = sorted((v for gg, v in rows if gg == g), key=lambda x: (math.isnan(x), x))
         n = len(values)
