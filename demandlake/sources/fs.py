@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 STREAM_LOG = "_spark_metadata"
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (replacing one that exists)."""
+    hpath, fs = _path(spark, path)
+    fs.create(hpath, True).close()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A folder written by a batch job is complete once it committed the ``_SUCCESS`` marker; a
     streaming file sink's folder is read through its commit log, which lists only committed files."""

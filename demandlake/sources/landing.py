@@ -1,8 +1,8 @@
 """Landing: copy requested monthly files and the zone lookup, unchanged, into the landing area.
 
 Each copy is a Spark write of the source rows (columns, order and types untouched, repeats included).
-A month whose folder already carries ``_SUCCESS`` is skipped; a folder without it (a stopped copy) is
-rewritten. The lookup lands before any month.
+A month whose folder already carries its landing marker is skipped; a folder without it (a stopped copy)
+is rewritten. The lookup lands before any month.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.sources import fs
 from demandlake.sources.lake import Lakehouse, write_counted
-from demandlake.sources.trips import MissingMonthError, TripTables, resolve_months
+from demandlake.sources.trips import LANDED_MARKER, MONTH_FOLDER_KEY, MissingMonthError, TripTables, resolve_months
 from demandlake.sources.zones import read_zone_lookup
 
 logger = logging.getLogger(__name__)
@@ -65,38 +65,63 @@ def _present_counts(spark: SparkSession, lake: Lakehouse, months: list[str]) ->
     return {m: found.get(m, 0) for m in months}
 
 
+def _copy_months(spark: SparkSession, table: str, months: list[str], lake: Lakehouse) -> dict[str, int]:
+    """Copy the listed months of one source table in a single job, one folder per month.
+
+    The rows keep every column, in order and type; a copy of ``source_month`` only names the folder.
+    Dynamic partition overwrite replaces just these months' folders (a stopped earlier copy included), and
+    each folder gets its landing marker only after the job committed. Row counts per month are observed
+    during the write.
+    """
+    landing = lake.landing
+    obs = Observation()
+    per_month = [F.count_if(F.col("source_month") == m).alias(f"rows_{i}") for i, m in enumerate(months)]
+    rows = spark.read.parquet(table).where(F.col("source_month").isin(months))
+    (
+        rows.withColumn(MONTH_FOLDER_KEY, F.col("source_month"))
+        .observe(obs, *per_month)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH_FOLDER_KEY)
+        .parquet(landing.trips_root)
+    )
+    counts = {m: int(obs.get.get(f"rows_{i}", 0) or 0) for i, m in enumerate(months)}
+    for m in months:
+        fs.touch(spark, fs.join(landing.month_path(m), LANDED_MARKER))
+        logger.info("landed %s: %d rows", m, counts[m])
+    return counts
+
+
 def land_months(
     spark: SparkSession,
     tables: TripTables,
     zones_path: str,
     lake: Lakehouse,
     months: Sequence[str] | None = None,
-    parallel_copies: int = 4,
 ) -> list[LandedMonth]:
     """Land the lookup, then each listed month (repeats included), reported in request order.
 
-    Missing copies are written concurrently (up to ``parallel_copies`` Spark jobs at a time), each from
-    its own month's rows only. A month with no source file fails the job; the copies of the months listed
-    before it are made first and stay in place.
+    Missing months are copied with one job per source table (the tables' jobs run concurrently), so a
+    table holding many months is read once. A month with no source file fails the job; the copies of the
+    months listed before it are made first and stay in place.
     """
     listed = resolve_months(months)
     land_zone_lookup(spark, zones_path, lake)
     landing = lake.landing
-    complete = {m for m in dict.fromkeys(listed) if fs.is_complete(spark, landing.month_path(m))}
+    complete = {m for m in dict.fromkeys(listed) if landing.is_landed(spark, m)}
     to_copy = [m for m in dict.fromkeys(listed) if m not in complete]
     owners = _owner_tables(spark, tables, to_copy) if to_copy else {}
     missing = next((m for m in listed if m not in complete and m not in owners), None)
     if missing is not None:
         to_copy = to_copy[: to_copy.index(missing)]
 
-    def copy(month: str) -> int:
-        src = spark.read.parquet(owners[month]).where(F.col("source_month") == month)
-        rows = write_counted(src, landing.month_path(month))
-        logger.info("landed %s: %d rows", month, rows)
-        return rows
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel_copies)) as pool:
-        copied = dict(zip(to_copy, pool.map(copy, to_copy)))
+    by_table: dict[str, list[str]] = {}
+    for m in to_copy:
+        by_table.setdefault(owners[m], []).append(m)
+    copied: dict[str, int] = {}
+    with ThreadPoolExecutor(max_workers=max(1, len(by_table))) as pool:
+        for counts in pool.map(lambda item: _copy_months(spark, item[0], item[1], lake), by_table.items()):
+            copied.update(counts)
     if missing is not None:
         raise MissingMonthError(f"no monthly trip file for {missing}")
 

@@ -48,6 +48,9 @@ def _with_multiplicity(df: DataFrame, counts: Counter) -> DataFrame:
     return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).drop("_copy")
 
 
+# Folder key of a landed month: ``<trips root>/landed_month=<yyyy-MM>/``.
+MONTH_FOLDER_KEY = "landed_month"
+
 # Months held by a set of source files, keyed by the files' (path, length, modification time).
 _MONTHS_SEEN: dict[tuple, frozenset[str]] = {}
 
@@ -90,21 +93,37 @@ class TripTables:
         return _with_multiplicity(union_all(frames), counts)
 
 
+# Written into a landed month's folder once the job that copied it has committed.
+LANDED_MARKER = "_LANDED"
+
+
 @dataclass(frozen=True)
 class LandingArea:
-    """Landed monthly copies: ``<root>/trips/yellow_tripdata_<month>/`` plus the zone lookup."""
+    """Landed monthly copies, one folder per month under ``<root>/trips/``, plus the zone lookup.
+
+    A month's folder is complete when it carries the landing marker (or, for a folder written whole by
+    one job, Spark's ``_SUCCESS`` marker).
+    """
 
     root: str
 
+    @property
+    def trips_root(self) -> str:
+        return fs.join(self.root, "trips")
+
     def month_path(self, month: str) -> str:
-        return fs.join(self.root, "trips", f"yellow_tripdata_{month}")
+        return fs.join(self.trips_root, f"{MONTH_FOLDER_KEY}={month}")
 
     @property
     def zones_path(self) -> str:
         return fs.join(self.root, "taxi_zone_lookup")
 
+    def is_landed(self, spark: SparkSession, month: str) -> bool:
+        path = self.month_path(month)
+        return fs.exists(spark, fs.join(path, LANDED_MARKER)) or fs.is_complete(spark, path)
+
     def months_present(self, spark: SparkSession, months: Sequence[str]) -> set[str]:
-        return {m for m in set(months) if fs.is_complete(spark, self.month_path(m))}
+        return {m for m in set(months) if self.is_landed(spark, m)}
 
     def read_month(self, spark: SparkSession, month: str) -> DataFrame:
         raw = spark.read.parquet(self.month_path(month))

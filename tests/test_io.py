@@ -13,7 +13,7 @@ from demandlake.jobs import refresh
 from demandlake.sources import fs
 from demandlake.sources.lake import Lakehouse, TableNotBuiltError, read_clean
 from demandlake.sources.landing import land_months
-from demandlake.sources.trips import LandingArea, MissingMonthError, TripTables, union_months
+from demandlake.sources.trips import LANDED_MARKER, LandingArea, MissingMonthError, TripTables, union_months
 from demandlake.sources.zones import read_zone_lookup, write_zone_lookup_csv
 
 
@@ -102,7 +102,7 @@ def test_landing_skips_complete_copies_and_redoes_stopped_ones(spark, delivered,
     assert [(r.position, r.month, r.action, r.row_count) for r in first] == [
         (1, "2025-01", "landed", 1), (2, "2024-11", "landed", 1), (3, "2025-01", "present", 1),
     ]
-    os.remove(os.path.join(lake.landing.month_path("2024-11"), fs.SUCCESS_MARKER))
+    os.remove(os.path.join(lake.landing.month_path("2024-11"), LANDED_MARKER))
     second = land_months(spark, inputs.trips, inputs.zones_path, lake, ["2025-01", "2024-11"])
     assert [r.action for r in second] == ["present", "landed"]
     assert fs.is_complete(spark, lake.landing.zones_path)
@@ -113,8 +113,8 @@ def test_landing_fails_on_a_missing_month_after_copying_earlier_ones(spark, deli
     inputs = refresh.RawInputs.in_folder(delivered)
     with pytest.raises(MissingMonthError):
         land_months(spark, inputs.trips, inputs.zones_path, lake, ["2025-01", "2023-01", "2025-02"])
-    assert fs.is_complete(spark, lake.landing.month_path("2025-01"))
-    assert not fs.is_complete(spark, lake.landing.month_path("2025-02"))
+    assert lake.landing.is_landed(spark, "2025-01")
+    assert not lake.landing.is_landed(spark, "2025-02")
 
 
 def test_silver_overwrite_replaces_the_whole_table(spark, delivered, tmp_path):
@@ -194,3 +194,14 @@ def test_command_line_runs_a_full_refresh(spark, delivered, tmp_path, capsys):
     assert main(["land", "--data-dir", delivered, "--lake", lake, "2025-01"]) == 0
     landed = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert [r["action"] for r in landed] == ["present"]
+
+
+def test_a_landed_copy_keeps_columns_order_and_types(spark, delivered, tmp_path):
+    lake = Lakehouse(str(tmp_path / "lake"))
+    inputs = refresh.RawInputs.in_folder(delivered)
+    land_months(spark, inputs.trips, inputs.zones_path, lake, ["2024-11", "2025-01"])
+    for month, table in (("2024-11", config.LEGACY_TRIPS_TABLE), ("2025-01", config.TRIPS_TABLE)):
+        landed = spark.read.parquet(lake.landing.month_path(month))
+        source = spark.read.parquet(f"{delivered}/{table}.parquet").where(F.col("source_month") == month)
+        assert landed.schema == source.schema
+        assert sorted(landed.collect()) == sorted(source.collect())
