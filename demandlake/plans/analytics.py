@@ -386,3 +386,35 @@ def dropoff_demand_shift(spark: SparkSession, data_dir: str, months: Sequence[st
     and the % change, since the charge applies to trips into the zone as much as out of it."""
     daily = compare.daily_totals(_clean(spark, data_dir, months), ["dropoff_zone_id"])
     return compare.period_shift(daily, ["dropoff_zone_id"])
+
+
+def zone_shift_significance(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Per pickup zone: whether the change in daily trips exceeds day-to-day noise.
+
+    Welch's two-sample t statistic on the zone's daily trip counts (days with trips) before and after the
+    policy start, with the Welch-Satterthwaite degrees of freedom. ``significant_95`` uses the large-sample
+    bound |t| > 1.96; it is NULL when either period has fewer than two days or no spread at all.
+    """
+    daily = gold.build_daily_zone_counts(_clean(spark, data_dir, months))
+    n = F.col("daily_trip_count").cast("double")
+    stats = daily.groupBy("pickup_zone_id").agg(
+        F.count_if(~F.col(FLAG)).alias("days_before"),
+        F.count_if(F.col(FLAG)).alias("days_after"),
+        F.avg(F.when(~F.col(FLAG), n)).alias("mean_before"),
+        F.avg(F.when(F.col(FLAG), n)).alias("mean_after"),
+        F.var_samp(F.when(~F.col(FLAG), n)).alias("_vb"),
+        F.var_samp(F.when(F.col(FLAG), n)).alias("_va"),
+    )
+    se_b = F.col("_vb") / F.col("days_before")
+    se_a = F.col("_va") / F.col("days_after")
+    spread = se_b + se_a
+    usable = (F.col("days_before") >= 2) & (F.col("days_after") >= 2) & (spread > 0)
+    t = F.when(usable, (F.col("mean_after") - F.col("mean_before")) / F.sqrt(spread))
+    dof = F.when(
+        usable,
+        spread * spread / (se_b * se_b / (F.col("days_before") - 1) + se_a * se_a / (F.col("days_after") - 1)),
+    )
+    return stats.select(
+        "pickup_zone_id", "days_before", "days_after", "mean_before", "mean_after",
+        t.alias("t_stat"), dof.alias("welch_df"), (F.abs(t) > 1.96).alias("significant_95"),
+    )
