@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlake.operators.joins import bounded_broadcast
-from demandlake.sources.fs import shared_root
+from demandlake.sources.fs import cut_lineage, shared_root
 
 
 def exact_percentiles(
@@ -41,30 +41,30 @@ def exact_percentiles(
     group = list(group)
     shared_root(df.sparkSession)
     finite = ~F.isnan("_v")
-    counts = (
+    counts = cut_lineage(
         df.select(*group, F.col(value).cast("double").alias("_v"))
         .where(F.col("_v").isNotNull())
         .groupBy(*group, "_v")
         .agg(F.count(F.lit(1)).alias("_k"))
-        .checkpoint(eager=True)
     )
-    stats = counts.groupBy(*group).agg(
+    stats = cut_lineage(counts.groupBy(*group).agg(
         F.sum("_k").alias("_n"),
         F.coalesce(F.sum(F.when(~finite, F.col("_k"))), F.lit(0)).alias("_nan"),
         F.count(F.lit(1)).alias("_distinct"),
         F.min(F.when(finite, F.col("_v"))).alias("_lo"),
         F.max(F.when(finite, F.col("_v"))).alias("_hi"),
-    ).checkpoint(eager=True)
+    ))
     widest = stats.agg(F.max("_distinct")).first()[0] or 0
     if widest <= final_rows:
-        return _rank_directly(counts, stats, group, quantiles, count_name).checkpoint(eager=True)
+        return cut_lineage(_rank_directly(counts, stats, group, quantiles, count_name))
 
     per_q = F.explode(F.array(*[F.struct(F.lit(k).alias("q"), F.lit(float(p)).alias("p")) for k, p in quantiles.items()]))
     brackets = stats.select(*group, "_n", "_nan", "_lo", "_hi", "_distinct", per_q.alias("_qq")).select(
         *group, "_n", "_nan", "_lo", "_hi", F.col("_qq.q").alias("_q"),
         F.greatest(F.ceil(F.col("_qq.p") * F.col("_n")), F.lit(1)).cast("long").alias("_t"),
         F.lit(0).cast("long").alias("_below"), F.col("_distinct").alias("_cnt"),
-    ).checkpoint(eager=True)
+    )
+    brackets = cut_lineage(brackets)
     keys = [*group, "_q"]
     is_nan_answer = F.col("_t") > F.col("_n") - F.col("_nan")
     narrow_enough = (F.col("_cnt") <= final_rows) | (F.col("_lo") == F.col("_hi")) | is_nan_answer
@@ -87,10 +87,10 @@ def exact_percentiles(
             *keys, F.col("_bmin").alias("_nlo"), F.col("_bmax").alias("_nhi"),
             (F.col("_below") + F.col("_upto") - F.col("_k")).alias("_nbelow"), F.col("_d").alias("_ncnt"),
         )
-        brackets = brackets.join(chosen, keys, "left").select(
+        brackets = cut_lineage(brackets.join(chosen, keys, "left").select(
             *group, "_n", "_nan", F.coalesce("_nlo", "_lo").alias("_lo"), F.coalesce("_nhi", "_hi").alias("_hi"), "_q", "_t",
             F.coalesce("_nbelow", "_below").alias("_below"), F.coalesce("_ncnt", "_cnt").alias("_cnt"),
-        ).checkpoint(eager=True)
+        ))
 
     settled = brackets.select(
         *keys, F.when(is_nan_answer, F.lit(float("nan"))).when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("_single"),
@@ -107,7 +107,7 @@ def exact_percentiles(
     answers = settled.join(ranked, keys, "left").select(*keys, F.coalesce("_single", "_ranked").alias("_answer"))
     wide = answers.groupBy(*group).agg(*[F.max(F.when(F.col("_q") == k, F.col("_answer"))).alias(k) for k in quantiles])
     result = stats.select(*group, "_n").join(wide, group).select(*group, F.col("_n").alias(count_name), *quantiles.keys())
-    return result.checkpoint(eager=True)
+    return cut_lineage(result)
 
 
 def _rank_directly(

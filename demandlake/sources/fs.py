@@ -82,3 +82,11 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the shared root for one run's tables."""
     return join(shared_root(spark), "demandlake", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return a frame that reads it back, so a
+    lost executor recomputes from the checkpoint rather than from the start of the lineage, and later
+    uses of the frame do not repeat its work."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

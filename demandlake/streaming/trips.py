@@ -146,7 +146,7 @@ def _merge_by_day(path: str, keys: list[str], day: str = "pickup_date"):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.checkpoint(eager=True)
+        changed = fs.cut_lineage(batch)
         days = [r[0] for r in changed.select(day).distinct().collect()]
         if not days:
             return
@@ -154,7 +154,7 @@ def _merge_by_day(path: str, keys: list[str], day: str = "pickup_date"):
         if fs.is_complete(spark, path):
             stored = spark.read.parquet(path).where(F.col(day).isin(days)).select(*changed.columns)
             merged = stored.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-            merged = merged.checkpoint(eager=True)
+            merged = fs.cut_lineage(merged)
         # One task (and one file) per day: a day holds at most one row per zone and hour.
         merged = merged.repartition(day)
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
