@@ -41,17 +41,14 @@ def land_zone_lookup(spark: SparkSession, zones_path: str, lake: Lakehouse) -> s
 
 
 def _owner_tables(spark: SparkSession, tables: TripTables, months: Sequence[str]) -> dict[str, str]:
-    """For each requested month, the first source table that holds its file (one scan per table)."""
+    """For each requested month, the first source table that holds its file (months per table are read
+    once per version of its files)."""
     owners: dict[str, str] = {}
     for path in tables.paths:
-        wanted = sorted(set(months) - set(owners))
-        if not wanted:
-            break
-        found = (
-            spark.read.parquet(path).select("source_month").where(F.col("source_month").isin(wanted)).distinct().collect()
-        )
-        for row in found:
-            owners.setdefault(row.source_month, path)
+        held = TripTables((path,)).all_months(spark)
+        for month in months:
+            if month in held:
+                owners.setdefault(month, path)
     return owners
 
 
