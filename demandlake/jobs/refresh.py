@@ -94,7 +94,7 @@ def full_refresh(
     the clean and aggregate tables are rewritten whole. Returns the row count of every table it leaves.
     """
     listed = resolve_months(months)
-    land_months(spark, inputs.trips, inputs.zones_path, lake, listed)
+    land_months(spark, inputs.trips, inputs.zones_path, lake, listed, count_present=False)
     audit = silver_refresh(spark, lake.landing, lake, listed)
     counts = {config.CLEAN_TABLE: audit["clean_count"]}
     counts.update(gold_refresh(spark, lake))
@@ -154,7 +154,7 @@ def refresh_by_request(
     for req in queue:
         listed = resolve_months(req.months)
         try:
-            land_months(spark, inputs.trips, inputs.zones_path, lake, listed)
+            land_months(spark, inputs.trips, inputs.zones_path, lake, listed, count_present=False)
         except ValueError as err:
             logger.warning("request %s failed: %s", req.request_id, err)
             outcomes.append(RequestOutcome(req.request_id, "failed", None, None, None))

@@ -95,12 +95,14 @@ def land_months(
     zones_path: str,
     lake: Lakehouse,
     months: Sequence[str] | None = None,
+    count_present: bool = True,
 ) -> list[LandedMonth]:
     """Land the lookup, then each listed month (repeats included), reported in request order.
 
     Missing months are copied with one job per source table (the tables' jobs run concurrently), so a
     table holding many months is read once. A month with no source file fails the job; the copies of the
-    months listed before it are made first and stay in place.
+    months listed before it are made first and stay in place. With ``count_present=False`` the months
+    already landed are reported without reading their row counts (saving a job when only landing matters).
     """
     listed = resolve_months(months)
     land_zone_lookup(spark, zones_path, lake)
@@ -122,7 +124,7 @@ def land_months(
     if missing is not None:
         raise MissingMonthError(f"no monthly trip file for {missing}")
 
-    present = _present_counts(spark, lake, sorted(complete))
+    present = _present_counts(spark, lake, sorted(complete)) if count_present else {}
     report: list[LandedMonth] = []
     seen: set[str] = set()
     for position, month in enumerate(listed, start=1):
