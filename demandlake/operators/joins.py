@@ -7,14 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.sources.fs import files_state
+from demandlake.sources.fs import BoundedMemo, files_state
 
 # A dimension is broadcast only when it has at most this many rows; above it the join shuffles instead.
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
 # Row counts (capped) of checked dimensions, keyed by plan and the state of the files it reads.
-_CHECKED: dict[tuple, int] = {}
+_CHECKED: dict[tuple, int] = BoundedMemo()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

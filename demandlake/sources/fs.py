@@ -50,6 +50,19 @@ def files_state(spark: SparkSession, paths: list[str]) -> tuple:
     return tuple(sorted(out))
 
 
+class BoundedMemo(dict):
+    """A dict that forgets its oldest entries beyond ``limit``, for caches kept for a whole process."""
+
+    def __init__(self, limit: int = 1024):
+        super().__init__()
+        self.limit = limit
+
+    def __setitem__(self, key, value) -> None:
+        super().__setitem__(key, value)
+        while len(self) > self.limit:
+            del self[next(iter(self))]
+
+
 def join(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])

@@ -52,7 +52,7 @@ def _with_multiplicity(df: DataFrame, counts: Counter) -> DataFrame:
 MONTH_FOLDER_KEY = "landed_month"
 
 # Months held by a set of source files, keyed by the files' (path, length, modification time).
-_MONTHS_SEEN: dict[tuple, frozenset[str]] = {}
+_MONTHS_SEEN: dict[tuple, frozenset[str]] = fs.BoundedMemo()
 
 
 @dataclass(frozen=True)
