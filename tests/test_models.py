@@ -203,3 +203,24 @@ def test_exact_percentiles_refine_large_groups_exactly(spark):
             expected = values[max(math.ceil(q * n), 1) - 1]
             value = getattr(got[g], name)
             assert (math.isnan(expected) and math.isnan(value)) or value == expected, (g, name, value, expected)
+
+
+def test_shift_significance_matches_a_direct_welch_computation(spark, small_dir):
+    from demandlake.plans import gold
+
+    daily = gold.daily_zone_counts(spark, small_dir).toPandas()
+    got = {r.pickup_zone_id: r for r in analytics.zone_shift_significance(spark, small_dir).collect()}
+    for zone, g in daily.groupby("pickup_zone_id"):
+        b = g[~g.is_post_congestion_pricing].daily_trip_count.to_numpy(dtype=float)
+        a = g[g.is_post_congestion_pricing].daily_trip_count.to_numpy(dtype=float)
+        r = got[zone]
+        assert (r.days_before, r.days_after) == (len(b), len(a))
+        if len(b) < 2 or len(a) < 2 or (b.var(ddof=1) / len(b) + a.var(ddof=1) / len(a)) == 0:
+            assert r.t_stat is None
+            continue
+        sb, sa = b.var(ddof=1) / len(b), a.var(ddof=1) / len(a)
+        t = (a.mean() - b.mean()) / math.sqrt(sb + sa)
+        dof = (sb + sa) ** 2 / (sb**2 / (len(b) - 1) + sa**2 / (len(a) - 1))
+        assert math.isclose(r.t_stat, t, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r.welch_df, dof, rel_tol=1e-9)
+        assert r.significant_95 == (abs(t) > 1.96)
