@@ -142,7 +142,7 @@ def _gather(words: DataFrame) -> list[np.ndarray]:
     shape = "i int, block int, counts binary"
     summed = words.mapInArrow(count, shape).repartition("i", "block").sortWithinPartitions("i", "block").mapInArrow(add, shape)
     tables = [np.zeros(2 << size, "f4") for _, size in CONTEXTS]
-    for row in summed.toLocalIterator():
+    for row in summed.collect():
         tables[row.i][row.block * 2 * _BLOCK : (row.block + 1) * 2 * _BLOCK] = np.frombuffer(row.counts, "f4")
     return tables
 
@@ -185,7 +185,7 @@ def train(words: DataFrame) -> ContextMixer:
 
     learned = words.mapInArrow(learn, "weights array<double>, hits array<double>, trials array<double>, total double")
     weights, hits, trials, total = np.zeros(_GATES * len(CONTEXTS)), np.zeros(_GATES * _CORRECTIONS), np.zeros(_GATES * _CORRECTIONS), 0.0
-    for row in learned.toLocalIterator():
+    for row in learned.collect():
         weights, hits, trials, total = weights + row.weights, hits + row.hits, trials + row.trials, total + row.total
     middle = np.tile((np.arange(_CORRECTIONS) - _CORRECTIONS // 2) / 2, _GATES)
     prior = 20 / (1 + np.exp(-middle))

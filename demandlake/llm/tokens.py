@@ -14,9 +14,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,17 @@ _CACHED_WORDS = 2_000_000
 SCHEMA = "part int, shard int, first long, n long, planes array<binary>, ones array<binary>, doc_ids array<bigint>, lengths array<bigint>"
 
 
+def _byte_symbols() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: printable Latin-1 characters for
+    themselves, the others in turn from number 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_BYTE_SYMBOLS = _byte_symbols()
+
+
 class CachedEncoder:
     """Encodes texts as the tokenizer does, calling it once for each different word.
 
@@ -56,10 +68,37 @@ class CachedEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
 
+    def _simple(self, word: str) -> bytes | None:
+        """The ids of letters, with or without a space before and a mark behind them, and of two such words
+        around a line break; None for anything else. The tokenizer splits such a word at these places and
+        nowhere else, so the letters can go to its model directly."""
+        found = self.words.get(word)
+        if found is not None:
+            return found
+        bare = word.removeprefix(" ")
+        if bare.isalpha():
+            symbols = word.replace(" ", _BYTE_SYMBOLS[32]) if word.isascii() else word.encode("utf-8").decode("latin-1").translate(_BYTE_SYMBOLS)
+            return array("H", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
+        before, line_break, after = word.partition("\n")
+        if line_break:
+            parts = self._simple(before), self._simple(after)
+            return None if None in parts else parts[0] + self._mark("\n") + parts[1]
+        return self._simple(word[:-1]) + self._mark(bare[-1]) if bare[-1:] in (",", ".") and bare[:-1].isalpha() else None
+
+    @cache
+    def _mark(self, mark: str) -> bytes:
+        return self._ids(mark).tobytes()
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one call, set apart by a control character that is a token by itself
         between a word and a space."""
-        plain = [w for w in words if (bare := w.removeprefix(" ")) and not self._SPACE.search(bare)]
+        plain = []
+        for w in words:
+            found = self._simple(w)
+            if found is not None:
+                self.words[w] = found
+            elif (bare := w.removeprefix(" ")) and not self._SPACE.search(bare):
+                plain.append(w)
         for at in range(0, len(plain), 10_000):
             part = plain[at : at + 10_000]
             ids = self._ids(self._APART + self._APART.join(part) + self._APART)

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from demandlake.llm import tokens
 from demandlake.llm.tokens import END_ID, CachedEncoder, WaveletMatrix, count_token, read_token_documents, write_token_shards
 
-SPACES = ["a  b", "a   b", "x \n y", "\n  q ", " lead", "trail ", "a  b", "it's  ", "a\n \nb", "a\vb \v c", "  ", "é\t w", "don't 've", " ", "a b\x1c c"]
+SPACES = ["a  b", "a   b", "x \n y", "\n  q ", " lead", "trail ", "a  b", "it's  ", "a\n \nb", "a\vb \v c", "  ", "é\t w", "don't 've", " ", "a b\x1c c", "on.\nThe é.\n\nÉ,\nx. ", "\nx a\n y", "a.\n", "ab.,c d's.\ns", "1.\n2 ٣,"]
 
 
 @pytest.fixture(scope="module")
