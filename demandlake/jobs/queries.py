@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from demandlake import config
 from demandlake.jobs import refresh
 from demandlake.sources import fs
-from demandlake.sources.lake import Lakehouse, read_clean, read_quarantine
+from demandlake.sources.lake import Lakehouse, read_quarantine
 from demandlake.sources.landing import land_months as land
 from demandlake.sources.trips import TripTables
 
@@ -68,7 +68,3 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, months: Sequence[str]
     refresh.write_quarantine(spark, TripTables.in_folder(data_dir), lake, months)
     out = read_quarantine(spark, lake)
     return out.select(*config.RAW_SCHEMA.fieldNames(), "failed_rules")
-
-
-def clean_table(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    return read_clean(spark, lake)

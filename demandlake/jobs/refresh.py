@@ -20,7 +20,7 @@ from demandlake.operators import quality
 from demandlake.plans import gold
 from demandlake.plans.silver import clean, trip_rules
 from demandlake.sources import fs
-from demandlake.sources.lake import Lakehouse, read_clean, write_counted
+from demandlake.sources.lake import Lakehouse, read_clean, read_gold, write_counted
 from demandlake.sources.landing import land_months
 from demandlake.sources.trips import TripSource, TripTables, resolve_months
 from demandlake.sources.zones import read_zone_lookup
@@ -140,28 +140,41 @@ class RequestOutcome:
     rejected_count: int | None
 
 
+def _publish(spark: SparkSession, built: Lakehouse, lake: Lakehouse) -> None:
+    """Replace the clean and aggregate tables of ``lake`` by those of ``built``."""
+    read_clean(spark, built).write.mode("overwrite").partitionBy("pickup_year_month").parquet(lake.clean_path)
+    for table in config.GOLD_TABLES:
+        write_counted(read_gold(spark, built, table), lake.gold_path(table))
+
+
 def refresh_by_request(
     spark: SparkSession, inputs: RawInputs, lake: Lakehouse, requests: DataFrame
 ) -> list[RequestOutcome]:
     """Serve each queued request (by ``requested_at`` then ``request_id``) with its own month list.
 
-    A request naming a month with no file is recorded as failed before any table is touched, and the
-    queue goes on; the tables left at the end are those of the last successful request. The request
-    queue is a small control table, so it is read to the driver to sequence the runs.
+    Every request builds its tables in a folder of its own. One that fails at any stage is recorded as
+    failed and the queue goes on; at the end the tables of the last successful request replace those of
+    ``lake``, which stay as they were if none succeeded. The request queue is a small control table, so it
+    is read to the driver to sequence the runs.
     """
     queue = requests.select("request_id", "requested_at", "months").orderBy("requested_at", "request_id").collect()
     outcomes: list[RequestOutcome] = []
+    last: Lakehouse | None = None
     for req in queue:
         listed = resolve_months(req.months)
+        built = Lakehouse(fs.new_run_folder(spark, f"request-{req.request_id}"))
         try:
             land_months(spark, inputs.trips, inputs.zones_path, lake, listed, count_present=False)
-        except ValueError as err:
+            audit = silver_refresh(spark, lake.landing, built, listed)
+            gold_refresh(spark, built, lake.landing.zones_path)
+        except Exception as err:  # whatever stopped this request must not stop the next
             logger.warning("request %s failed: %s", req.request_id, err)
             outcomes.append(RequestOutcome(req.request_id, "failed", None, None, None))
             continue
-        audit = silver_refresh(spark, lake.landing, lake, listed)
-        gold_refresh(spark, lake)
+        last = built
         outcomes.append(
             RequestOutcome(req.request_id, "ok", audit["raw_count"], audit["clean_count"], audit["rejected_count"])
         )
+    if last is not None:
+        _publish(spark, last, lake)
     return outcomes

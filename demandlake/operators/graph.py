@@ -24,7 +24,7 @@ def weighted_pagerank(
     weight: str = "weight",
     damping: float = 0.85,
     tol: float = 1e-7,
-    max_iter: int = 200,
+    max_iter: int = 2000,
     check_every: int = 10,
 ) -> DataFrame:
     """PageRank with links weighted by ``weight``; a node with no out-weight spreads its rank evenly.
@@ -32,7 +32,7 @@ def weighted_pagerank(
     With uniform teleport and uniform spreading of dangling rank, the rank vector is proportional to the
     fixed point of ``x = 1 + damping * M^T x`` (M the row-normalised weight matrix with zero rows for
     dangling nodes), so the iteration needs no global sum per step; one normalisation at the end makes the
-    values sum to 1. Every value of ``x`` is at least 1, so stopping once one exact step moves no value by
+    values sum to 1. Fails rather than return ranks that did not settle in ``max_iter`` steps. Every value of ``x`` is at least 1, so stopping once one exact step moves no value by
     more than ``tol`` bounds the relative error of every rank by about ``tol * damping / (1 - damping)``.
     Every ``check_every`` steps the slowest error mode is removed by Aitken extrapolation, which cuts the
     number of steps; the stopping test always uses exact steps, so it stays valid.
@@ -56,7 +56,9 @@ def weighted_pagerank(
 
     x = _cut(nodes.withColumn("x", F.lit(1.0 / (1.0 - damping))))
     done = 0
-    while done < max_iter:
+    while True:
+        if done >= max_iter:
+            raise RuntimeError(f"PageRank did not settle within {max_iter} steps")
         for _ in range(check_every - 2):
             x = _cut(step(x))
         older = x
@@ -84,7 +86,7 @@ def _aitken(x0: DataFrame, x1: DataFrame, x2: DataFrame) -> DataFrame:
     return j.select("node", F.when((F.abs(d2) > 1e-12) & (jump >= 1.0), jump).otherwise(F.col("c.x")).alias("x"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id reachable from it through (undirected) edges.
 
     Min-label propagation: each round a node takes the smallest label among itself and its neighbours;
@@ -94,7 +96,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, src: str = "src", d
     und = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     und = _cut(und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = _cut(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
+    while True:
         offered = labels.join(und, labels["node"] == und["a"]).select(F.col("b").alias("node"), F.col("label").alias("offer"))
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
         nxt = _cut(

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.sources.fs import BoundedMemo, files_state
+from demandlake.sources.fs import BoundedMemo, table_state
 
 # A dimension is broadcast only when it has at most this many rows; above it the join shuffles instead.
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -24,7 +24,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     the bound the planner falls back to a shuffled (sort-merge) join. The result is remembered for the same
     plan over unchanged files.
     """
-    key = (df.semanticHash(), max_rows, files_state(df.sparkSession, df.inputFiles()))
+    key = (df.semanticHash(), max_rows, table_state(df))
     if key not in _CHECKED:
         _CHECKED[key] = df.limit(max_rows + 1).count()
     return F.broadcast(df) if _CHECKED[key] <= max_rows else df

@@ -98,13 +98,11 @@ def clean_trips(spark: SparkSession, data_dir: str, months: Sequence[str] | None
 
 
 def rejection_audit(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
-    """One row: raw, clean and rejected trip counts for one cleaning run, computed in a single pass."""
-    counts = quality.rule_counts(raw_trips(spark, data_dir, months), trip_rules(), by=[])
-    return counts.select(
-        F.col("raw_rows").alias("raw_count"),
-        F.col("clean_rows").alias("clean_count"),
-        (F.col("raw_rows") - F.col("clean_rows")).alias("rejected_count"),
-    )
+    """One row: raw, clean and rejected trip counts for one cleaning run, computed in a single pass. The
+    rejected share is logged."""
+    found = quality.rule_counts(raw_trips(spark, data_dir, months), trip_rules(), by=[]).first()
+    counts = quality.audit_counts(found.raw_rows, found.clean_rows)
+    return spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} long" for name in counts))
 
 
 def rule_rejection_counts(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -35,19 +35,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, join(path, SUCCESS_MARKER)) or exists(spark, join(path, STREAM_LOG))
 
 
-def files_state(spark: SparkSession, paths: list[str]) -> tuple:
-    """(path, length, modification time) of every file under ``paths``: a key that changes when data does."""
-    out = []
+def table_state(df: DataFrame, *paths: str) -> tuple:
+    """A key that changes with the number or total size of the files that ``df`` reads, or the modification
+    times of ``paths``, the tables' own paths.
+
+    Spark has listed the files already, so this takes a few calls, however many files there are.
+    """
+    spark = df.sparkSession
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    times = []
     for path in paths:
         hpath, fs = _path(spark, path)
-        if not fs.exists(hpath):
-            out.append((path, -1, -1))
-            continue
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            st = files.next()
-            out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
-    return tuple(sorted(out))
+        times.append(int(fs.getFileStatus(hpath).getModificationTime()))
+    return (len(df._jdf.inputFiles()), size, *paths, *times)
 
 
 class BoundedMemo(dict):

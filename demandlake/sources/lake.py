@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandlake import config
 from demandlake.sources import fs
@@ -21,6 +22,10 @@ class TableNotBuiltError(FileNotFoundError):
     """A table was asked for before a job finished writing it."""
 
 
+#: Declared, so that a quarantine without a single reject still loads.
+QUARANTINE_SCHEMA = T.StructType([*config.RAW_SCHEMA.fields, T.StructField("failed_rules", T.ArrayType(T.StringType()))])
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     """All tables of one deployment under one root URI (any Hadoop filesystem)."""
@@ -73,4 +78,4 @@ def read_gold(spark: SparkSession, lake: Lakehouse, table: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     if not fs.is_complete(spark, lake.quarantine_path):
         raise TableNotBuiltError(f"quarantine table not built at {lake.quarantine_path}")
-    return spark.read.parquet(lake.quarantine_path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(lake.quarantine_path)

@@ -40,21 +40,21 @@ def land_zone_lookup(spark: SparkSession, zones_path: str, lake: Lakehouse) -> s
     return dest
 
 
-def _owner_tables(spark: SparkSession, tables: TripTables, months: Sequence[str]) -> dict[str, str]:
-    """For each requested month, the first source table that holds its file (months per table are read
-    once per version of its files)."""
-    owners: dict[str, str] = {}
+def _owner_tables(spark: SparkSession, tables: TripTables, months: Sequence[str]) -> dict[str, list[str]]:
+    """For each requested month, the source tables that hold rows of it (months per table are read once per
+    version of its files)."""
+    owners: dict[str, list[str]] = {}
     for path in tables.paths:
         held = TripTables((path,)).all_months(spark)
         for month in months:
             if month in held:
-                owners.setdefault(month, path)
+                owners.setdefault(month, []).append(path)
     return owners
 
 
 def _present_counts(spark: SparkSession, lake: Lakehouse, months: list[str]) -> dict[str, int]:
-    """Row counts of complete landed copies, read in one job (Parquet counts come from the footers)."""
-    paths = [lake.landing.month_path(m) for m in months]
+    """Row counts of complete landed copies, read in one job."""
+    paths = [p for m in months for p in lake.landing.month_paths(spark, m)]
     if not paths:
         return {}
     counts = spark.read.parquet(*paths).groupBy("source_month").count().collect()
@@ -62,15 +62,13 @@ def _present_counts(spark: SparkSession, lake: Lakehouse, months: list[str]) ->
     return {m: found.get(m, 0) for m in months}
 
 
-def _copy_months(spark: SparkSession, table: str, months: list[str], lake: Lakehouse) -> dict[str, int]:
+def _copy_months(spark: SparkSession, table: str, copy: int, months: list[str], lake: Lakehouse) -> dict[str, int]:
     """Copy the listed months of one source table in a single job, one folder per month.
 
     The rows keep every column, in order and type; a copy of ``source_month`` only names the folder.
-    Dynamic partition overwrite replaces just these months' folders (a stopped earlier copy included), and
-    each folder gets its landing marker only after the job committed. Row counts per month are observed
-    during the write.
+    Dynamic partition overwrite replaces just these months' folders (a stopped earlier copy included).
+    Row counts per month are observed during the write.
     """
-    landing = lake.landing
     obs = Observation()
     per_month = [F.count_if(F.col("source_month") == m).alias(f"rows_{i}") for i, m in enumerate(months)]
     rows = spark.read.parquet(table).where(F.col("source_month").isin(months))
@@ -80,13 +78,9 @@ def _copy_months(spark: SparkSession, table: str, months: list[str], lake: Lakeh
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH_FOLDER_KEY)
-        .parquet(landing.trips_root)
+        .parquet(lake.landing.copies_root(copy))
     )
-    counts = {m: int(obs.get.get(f"rows_{i}", 0) or 0) for i, m in enumerate(months)}
-    for m in months:
-        fs.touch(spark, fs.join(landing.month_path(m), LANDED_MARKER))
-        logger.info("landed %s: %d rows", m, counts[m])
-    return counts
+    return {m: int(obs.get.get(f"rows_{i}", 0) or 0) for i, m in enumerate(months)}
 
 
 def land_months(
@@ -114,13 +108,18 @@ def land_months(
     if missing is not None:
         to_copy = to_copy[: to_copy.index(missing)]
 
-    by_table: dict[str, list[str]] = {}
+    by_table: dict[tuple[str, int], list[str]] = {}
     for m in to_copy:
-        by_table.setdefault(owners[m], []).append(m)
-    copied: dict[str, int] = {}
+        for copy, table in enumerate(owners[m], start=1):
+            by_table.setdefault((table, copy), []).append(m)
+    copied = dict.fromkeys(to_copy, 0)
     with ThreadPoolExecutor(max_workers=max(1, len(by_table))) as pool:
-        for counts in pool.map(lambda item: _copy_months(spark, item[0], item[1], lake), by_table.items()):
-            copied.update(counts)
+        for counts in pool.map(lambda item: _copy_months(spark, *item[0], item[1], lake), by_table.items()):
+            for m, rows in counts.items():
+                copied[m] += rows
+    for m in to_copy:  # only now is every table's part of the month in place
+        fs.touch(spark, fs.join(landing.month_path(m), LANDED_MARKER))
+        logger.info("landed %s: %d rows", m, copied[m])
     if missing is not None:
         raise MissingMonthError(f"no monthly trip file for {missing}")
 

@@ -51,7 +51,7 @@ def _with_multiplicity(df: DataFrame, counts: Counter) -> DataFrame:
 # Folder key of a landed month: ``<trips root>/landed_month=<yyyy-MM>/``.
 MONTH_FOLDER_KEY = "landed_month"
 
-# Months held by a set of source files, keyed by the files' (path, length, modification time).
+# Months held by a set of source files, keyed by the state of the files.
 _MONTHS_SEEN: dict[tuple, frozenset[str]] = fs.BoundedMemo()
 
 
@@ -74,9 +74,10 @@ class TripTables:
     def all_months(self, spark: SparkSession) -> frozenset[str]:
         """Every ``source_month`` the tables hold: one scan of that single column per version of the files,
         remembered for as long as no file changes."""
-        key = fs.files_state(spark, list(self.paths))
+        months = union_all(self._read(spark, p).select("source_month") for p in self.paths)
+        key = fs.table_state(months, *self.paths)
         if key not in _MONTHS_SEEN:
-            found = union_all(self._read(spark, p).select("source_month") for p in self.paths).distinct()
+            found = months.distinct()
             _MONTHS_SEEN[key] = frozenset(r.source_month for r in found.collect())
         return _MONTHS_SEEN[key]
 
@@ -111,8 +112,20 @@ class LandingArea:
     def trips_root(self) -> str:
         return fs.join(self.root, "trips")
 
-    def month_path(self, month: str) -> str:
-        return fs.join(self.trips_root, f"{MONTH_FOLDER_KEY}={month}")
+    def month_path(self, month: str, copy: int = 1) -> str:
+        return fs.join(self.copies_root(copy), f"{MONTH_FOLDER_KEY}={month}")
+
+    def copies_root(self, copy: int) -> str:
+        """Where months land from the first, second, ... source table that holds them: tables differ in
+        layout, so their rows of one month are kept apart."""
+        return self.trips_root if copy == 1 else f"{self.trips_root}-{copy}"
+
+    def month_paths(self, spark: SparkSession, month: str) -> list[str]:
+        """The month's folders, one per source table that held it."""
+        found = [self.month_path(month)]
+        while fs.exists(spark, self.month_path(month, len(found) + 1)):
+            found.append(self.month_path(month, len(found) + 1))
+        return found
 
     @property
     def zones_path(self) -> str:
@@ -126,7 +139,10 @@ class LandingArea:
         return {m for m in set(months) if self.is_landed(spark, m)}
 
     def read_month(self, spark: SparkSession, month: str) -> DataFrame:
-        raw = spark.read.parquet(self.month_path(month))
+        return union_all(self._read_copy(spark, path, month) for path in self.month_paths(spark, month))
+
+    def _read_copy(self, spark: SparkSession, path: str, month: str) -> DataFrame:
+        raw = spark.read.parquet(path)
         if "source_month" not in {c.lower() for c in raw.columns}:
             raw = raw.withColumn("source_month", F.lit(month))
         return conform(raw, config.RAW_SCHEMA, config.RENAMES).withColumn("source_month", F.lit(month))

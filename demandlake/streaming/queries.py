@@ -59,7 +59,7 @@ def stream_zone_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, "stream-hourly")
     path, checkpoint = _out(lake, "zone_hourly_metrics")
     trips.stream_zone_hourly_metrics(spark, _files(data_dir), path, checkpoint)
-    return spark.read.parquet(path).select(*gold.HOURLY_KEYS, *HOURLY_MEASURES)
+    return trips.newest_values(spark, path, gold.HOURLY_KEYS).select(*gold.HOURLY_KEYS, *HOURLY_MEASURES)
 
 
 def stream_monthly_fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,44 +136,39 @@ def stream_late_rows(spark: SparkSession, files: ArrivingFiles, path: str, check
 # --- continuously maintained aggregates -----------------------------------------------------------------
 
 
-def _merge_by_day(path: str, keys: list[str], day: str = "pickup_date"):
-    """foreachBatch sink for update mode: rewrite only the day partitions a batch touched.
+def _keep_changes(path: str):
+    """foreachBatch sink for update mode: write the groups that a batch changed to a folder of its own.
 
-    The batch holds the new values of changed groups. For the days it touches, the stored rows of other
-    groups are kept and the changed groups replaced, then only those day partitions are overwritten
-    (dynamic partition overwrite). Replaying a batch writes the same values again.
+    Nothing stored earlier is touched, and a batch that runs again after a stop replaces its own folder,
+    so no stop can lose rows. :func:`newest_values` reads the current table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = fs.cut_lineage(batch)
-        days = [r[0] for r in changed.select(day).distinct().collect()]
-        if not days:
-            return
-        merged = changed
-        if fs.is_complete(spark, path):
-            stored = spark.read.parquet(path).where(F.col(day).isin(days)).select(*changed.columns)
-            merged = stored.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-            merged = fs.cut_lineage(merged)
-        # One task (and one file) per day: a day holds at most one row per zone and hour.
-        merged = merged.repartition(day)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
+        batch.write.mode("overwrite").parquet(fs.join(path, f"batch={batch_id}"))
 
     return write
 
 
+def newest_values(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current row of every group that :func:`_keep_changes` wrote: the one of its latest batch."""
+    stored = spark.read.parquet(path)
+    values = [c for c in stored.columns if c not in keys and c != "batch"]
+    newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_newest"))
+    return newest.select(*keys, "_newest.*")
+
+
 def stream_zone_hourly_metrics(spark: SparkSession, files: ArrivingFiles, path: str, checkpoint: str) -> None:
     """Keep the zone-hour metrics table current; no row is dropped for lateness.
 
-    The running aggregates live in the state store; each micro-batch emits only the groups it changed
-    (update mode) and rewrites only the pickup days those groups belong to.
+    The running aggregates live in the state store; each micro-batch emits and writes only the groups it
+    changed (update mode). Read the table with :func:`newest_values`.
     """
     fs.shared_root(spark)
     metrics = gold.build_zone_hourly_metrics(clean(raw_stream(spark, files)))
     writer = (
         metrics.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_by_day(path, gold.HOURLY_KEYS))
+        .foreachBatch(_keep_changes(path))
     )
     run_until_caught_up(writer)
 

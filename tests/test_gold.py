@@ -1,93 +1,55 @@
-"""Aggregate tables: zone-hour metrics, the demand shift with its lookup join, and fee uptake."""
+"""Aggregate tables, checked on short made-up trip logs whose figures are worked out by hand."""
 
 from __future__ import annotations
 
 import re
 from datetime import date
 
+import pytest
+
 from demandlake.plans import gold
 from tests.plans import explain_text
 from tests.rows import clean_frame, post_day, zones_frame
 
-LOOKUP = [("100", "Manhattan", "Test Zone", "Yellow Zone")]
-
-
-def test_zone_hourly_metrics_counts_and_sums(spark):
-    df = clean_frame(
-        spark,
-        {"fare_amount": 10.0, "trip_distance": 5.0, "total_amount": 12.0},
-        {"fare_amount": 20.0, "trip_distance": 10.0, "total_amount": 22.0},
-    )
-    rows = gold.build_zone_hourly_metrics(df).collect()
-    assert len(rows) == 1
-    assert (rows[0].trip_count, rows[0].total_revenue, rows[0].avg_fare_per_mile) == (2, 34.0, 2.0)
-
-
-def test_fare_per_mile_is_a_mean_of_ratios(spark):
-    df = clean_frame(spark, {"fare_amount": 10.0, "trip_distance": 1.0}, {"fare_amount": 10.0, "trip_distance": 10.0})
-    assert gold.build_zone_hourly_metrics(df).first().avg_fare_per_mile == 5.5
-
-
-def test_demand_shift_doubles_and_names_the_zone(spark):
-    days = [date(2024, 12, 1), date(2024, 12, 2)] + [date(2025, 1, 10)] * 2 + [date(2025, 1, 11)] * 2
-    df = clean_frame(spark, *[post_day(d) for d in days])
-    rows = gold.build_demand_shift_by_zone(df, zones_frame(spark, LOOKUP)).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert (r.borough, r.zone_name, r.avg_daily_trips_before, r.avg_daily_trips_after, r.pct_change) == (
-        "Manhattan", "Test Zone", 1.0, 2.0, 100.0,
-    )
-
 
-def test_average_is_over_days_with_trips(spark):
-    days = [date(2024, 12, 1)] * 2 + [date(2024, 12, 20)] * 4
-    df = clean_frame(spark, *[post_day(d) for d in days])
-    assert gold.build_demand_shift_by_zone(df, zones_frame(spark, LOOKUP)).first().avg_daily_trips_before == 3.0
-
-
-def test_one_sided_zones(spark):
-    df = clean_frame(
-        spark, post_day(date(2024, 12, 1), pickup_zone_id=1), post_day(date(2025, 2, 1), pickup_zone_id=2)
+def test_a_night_at_two_zones_is_split_by_zone_date_and_hour(spark):
+    """Zone 7 has three rides before midnight and one after it; zone 9 shares the hour with one."""
+    night, morning = date(2025, 3, 7), date(2025, 3, 8)
+    ride = lambda zone, day, hour, fare, miles, total, minutes: post_day(
+        day, pickup_zone_id=zone, pickup_hour=hour, fare_amount=fare, trip_distance=miles, total_amount=total, trip_duration_minutes=minutes
     )
-    rows = {r.pickup_zone_id: r for r in gold.build_demand_shift_by_zone(df, zones_frame(spark, LOOKUP)).collect()}
-    assert rows[1].pct_change == -100.0 and rows[1].avg_daily_trips_after == 0.0
-    assert rows[2].pct_change is None and rows[2].avg_daily_trips_before == 0.0
-    assert rows[1].borough is None
-
-
-def test_lookup_ids_are_read_as_integers_without_errors(spark):
-    lookup = [("x", "Bad", "Bad", None), (" 7", "Spaced", "Seven", None), ("8", "A", "Eight", None), ("8", "B", "Eight bis", None)]
-    df = clean_frame(spark, post_day(date(2025, 2, 1), pickup_zone_id=7), post_day(date(2025, 2, 1), pickup_zone_id=8))
-    rows = gold.build_demand_shift_by_zone(df, zones_frame(spark, lookup)).collect()
-    assert sorted((r.pickup_zone_id, r.borough) for r in rows) == [(7, "Spaced"), (8, "A"), (8, "B")]
-
-
-def test_monthly_fee_summary_counts_only_after_trips(spark):
-    df = clean_frame(
+    log = clean_frame(
         spark,
-        {"cbd_congestion_fee": 0.75},
-        {"cbd_congestion_fee": 0.75},
-        {"cbd_congestion_fee": 0.0},
-        post_day(date(2024, 12, 10), cbd_congestion_fee=None),
+        ride(7, night, 23, 9.0, 1.5, 13.25, 6.0),
+        ride(7, night, 23, 30.0, 12.0, 41.0, 27.0),
+        ride(7, night, 23, 8.0, 2.0, 10.75, 9.0),
+        ride(7, morning, 0, 7.0, 1.0, 9.5, 4.0),
+        ride(9, night, 23, 50.0, 20.0, 61.5, 40.0),
     )
-    rows = gold.build_monthly_fee_summary(df).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert (r.pickup_year_month, r.total_trips, r.trips_charged_cbd_fee, r.total_cbd_fee_revenue, r.pct_trips_charged_cbd_fee) == (
-        "2025-01", 3, 2, 1.5, 66.7,
-    )
-
-
-def test_month_of_only_null_fees(spark):
-    df = clean_frame(spark, {"cbd_congestion_fee": None}, {"cbd_congestion_fee": None})
-    r = gold.build_monthly_fee_summary(df).first()
-    assert (r.trips_charged_cbd_fee, r.pct_trips_charged_cbd_fee, r.total_cbd_fee_revenue) == (0, 0.0, None)
-
-
-def test_negative_fees_reduce_revenue_and_are_not_charged(spark):
-    df = clean_frame(spark, {"cbd_congestion_fee": 0.75}, {"cbd_congestion_fee": -0.75})
-    r = gold.build_monthly_fee_summary(df).first()
-    assert (r.trips_charged_cbd_fee, r.total_cbd_fee_revenue) == (1, 0.0)
+    rows = {(r.pickup_zone_id, r.pickup_date, r.pickup_hour): r for r in gold.build_zone_hourly_metrics(log).collect()}
+    assert {k: r.trip_count for k, r in rows.items()} == {(7, night, 23): 3, (7, morning, 0): 1, (9, night, 23): 1}
+    busy = rows[7, night, 23]
+    assert busy.total_revenue == pytest.approx(65.0)
+    assert busy.avg_fare_per_mile == pytest.approx((6.0 + 2.5 + 4.0) / 3)  # each ride's own ratio, then the mean
+
+
+def test_demand_shift_of_a_street_that_lost_and_one_that_gained(spark):
+    """Zone 61: 5 and 3 trips on two days before (4 a day), 3 on one day after. Zone 62 is served after the
+    start only, zone 63 before it only. Ids in the lookup are text: one padded, one repeated, one unusable."""
+    before, later, after = date(2024, 11, 4), date(2024, 11, 29), date(2025, 1, 5)
+    trips = [(61, before)] * 5 + [(61, later)] * 3 + [(61, after)] * 3 + [(62, after)] * 2 + [(63, later)]
+    lookup = [(" 61", "Queens", "Long Street", None), ("62", "Bronx", "North", None), ("62", "Bronx", "Northside", None), ("sixty", "Queens", "?", None)]
+    shift = gold.build_demand_shift_by_zone(clean_frame(spark, *[post_day(d, pickup_zone_id=z) for z, d in trips]), zones_frame(spark, lookup))
+    got = sorted((r.pickup_zone_id, r.zone_name or "", r.avg_daily_trips_before, r.avg_daily_trips_after, r.pct_change) for r in shift.collect())
+    assert got == [(61, "Long Street", 4.0, 3.0, -25.0), (62, "North", 0.0, 2.0, None), (62, "Northside", 0.0, 2.0, None), (63, "", 1.0, 0.0, -100.0)]
+
+
+def test_fee_summary_of_a_month_with_refunds_and_one_without_fees(spark):
+    """February: 5 trips, 2 charged, one refunded, one free and one unknown. March: the fee is never known."""
+    fees = [(date(2025, 2, 3), f) for f in (0.75, 0.75, -0.75, 0.0, None)] + [(date(2025, 3, 3), None)] * 4 + [(date(2025, 1, 4), 0.75)]
+    rows = gold.build_monthly_fee_summary(clean_frame(spark, *[post_day(d, cbd_congestion_fee=f) for d, f in fees])).collect()
+    got = {r.pickup_year_month: (r.total_trips, r.trips_charged_cbd_fee, r.total_cbd_fee_revenue, r.pct_trips_charged_cbd_fee) for r in rows}
+    assert got == {"2025-02": (5, 2, 0.75, 40.0), "2025-03": (4, 0, None, 0.0)}
 
 
 def test_hourly_counts_sum_to_the_clean_rows(spark, small_dir):

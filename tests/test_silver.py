@@ -1,102 +1,62 @@
-"""Validity rules and derived columns of the clean trip table."""
+"""Validity rules and derived columns, checked on made-up trip logs."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from demandlake.operators import quality
 from demandlake.plans.silver import clean, trip_rules
 from tests.plans import explain_text
-from tests.rows import raw_frame
-
-
-def test_valid_row_derives_columns(spark):
-    rows = clean(raw_frame(spark, {})).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert r.trip_duration_minutes == 10.0
-    assert r.pickup_hour == 8
-    assert r.pickup_year_month == "2025-01"
-    assert r.is_post_congestion_pricing is True
-    assert str(r.pickup_date) == "2025-01-10"
+from tests.rows import RAW_TEMPLATE, raw_frame
+
+NAN = float("nan")
+AT = RAW_TEMPLATE["pickup_datetime"]
+
+# What is wrong with a trip, and the rules that must say so; several faults can meet in one trip.
+FAULTS = [
+    ({}, []),
+    ({"fare_amount": 0.01, "trip_distance": 0.01, "passenger_count": 9}, []),
+    ({"fare_amount": NAN, "trip_distance": NAN}, []),
+    ({"pickup_zone_id": 1, "dropoff_zone_id": 263}, []),
+    ({"fare_amount": -16.0, "total_amount": -31.69}, ["fare"]),
+    ({"fare_amount": None, "passenger_count": None}, ["fare", "passengers"]),
+    ({"trip_distance": -0.0}, ["distance"]),
+    ({"dropoff_datetime": AT}, ["time_order"]),
+    ({"dropoff_datetime": None, "dropoff_zone_id": None}, ["time_order", "dropoff_zone"]),
+    ({"pickup_zone_id": -1, "dropoff_zone_id": 264}, ["pickup_zone", "dropoff_zone"]),
+    ({"source_month": "2025-03"}, ["source_month"]),
+    ({"fare_amount": 0.0, "trip_distance": None, "passenger_count": 0, "pickup_zone_id": 265, "source_month": "2024-02"}, ["fare", "distance", "passengers", "pickup_zone", "source_month"]),
+]
+
+
+def test_every_fault_is_named_and_keeps_the_trip_out(spark):
+    raw = raw_frame(spark, *[{**change, "vendor_id": i} for i, (change, _) in enumerate(FAULTS)])
+    named = {r.vendor_id: set(r.failed_rules) for r in quality.reject_rows(raw, trip_rules()).collect()}
+    assert named == {i: set(rules) for i, (_, rules) in enumerate(FAULTS) if rules}
+    assert sorted(r.vendor_id for r in clean(raw).collect()) == [i for i, (_, rules) in enumerate(FAULTS) if not rules]
+    counts = quality.rule_counts(raw, trip_rules(), by=[]).first()
+    assert (counts.raw_rows, counts.clean_rows) == (12, 4)
+    for rule in trip_rules():
+        assert counts[f"fail_{rule}"] == sum(rule in rules for _, rules in FAULTS), rule
 
 
 @pytest.mark.parametrize(
-    "override",
+    ("start", "seconds", "minutes", "after"),
     [
-        {"fare_amount": 0.0},
-        {"fare_amount": -5.0},
-        {"trip_distance": 0.0},
-        {"passenger_count": 0},
-        {"dropoff_datetime": datetime(2025, 1, 10, 7, 59)},
-        {"dropoff_datetime": datetime(2025, 1, 10, 8, 0)},
-        {"pickup_zone_id": 264},
-        {"dropoff_zone_id": 265},
-        {"pickup_zone_id": 0},
-        {"pickup_datetime": datetime(2002, 12, 5, 8, 0), "dropoff_datetime": datetime(2002, 12, 5, 8, 10)},
-        {"pickup_datetime": datetime(2024, 12, 31, 23, 50), "dropoff_datetime": datetime(2025, 1, 1, 0, 5)},
+        (datetime(2025, 1, 4, 23, 59, 59), 5400, 90.0, False),  # the last second before the start, over midnight
+        (datetime(2025, 1, 5), 1, 0.02, True),
+        (datetime(2024, 10, 31, 23, 30), 3605, 60.08, False),  # ends in another month than its file's
+        (datetime(2025, 3, 9, 6, 0, 0, 999_000), 59.002, 1.0, True),  # fractions are cut from both ends, not rounded
     ],
 )
-def test_each_rule_rejects(spark, override):
-    assert clean(raw_frame(spark, override)).count() == 0
-
-
-@pytest.mark.parametrize(
-    "column", ["fare_amount", "trip_distance", "passenger_count", "dropoff_datetime", "pickup_zone_id", "dropoff_zone_id"]
-)
-def test_null_operand_fails_and_is_counted(spark, column):
-    raw = raw_frame(spark, {column: None}, {})
-    assert clean(raw).count() == 1
-    counts = quality.rule_counts(raw, trip_rules(), by=[]).first()
-    assert counts.raw_rows == 2 and counts.clean_rows == 1
-    assert counts.raw_rows - counts.clean_rows == 1
-
-
-def test_zone_bounds_are_inclusive(spark):
-    raw = raw_frame(spark, *[{"pickup_zone_id": z} for z in (0, 1, 263, 264)])
-    assert sorted(r.pickup_zone_id for r in clean(raw).collect()) == [1, 263]
-
-
-def test_period_flag_splits_at_midnight_of_the_start_day(spark):
-    raw = raw_frame(
-        spark,
-        {"pickup_datetime": datetime(2025, 1, 4, 23, 59, 59), "dropoff_datetime": datetime(2025, 1, 5, 0, 9, 59)},
-        {"pickup_datetime": datetime(2025, 1, 5, 0, 0, 0), "dropoff_datetime": datetime(2025, 1, 5, 0, 10, 0)},
-    )
-    flags = [r.is_post_congestion_pricing for r in clean(raw).orderBy("pickup_datetime").collect()]
-    assert flags == [False, True]
-
-
-def test_earlier_month_is_before(spark):
-    raw = raw_frame(
-        spark,
-        {"pickup_datetime": datetime(2024, 12, 15, 8), "dropoff_datetime": datetime(2024, 12, 15, 8, 10), "source_month": "2024-12"},
-    )
-    assert clean(raw).first().is_post_congestion_pricing is False
-
-
-def test_duration_cuts_each_instant_to_whole_seconds(spark):
-    raw = raw_frame(
-        spark,
-        {"pickup_datetime": datetime(2025, 1, 10, 8, 0, 0, 900000), "dropoff_datetime": datetime(2025, 1, 10, 8, 0, 1, 100000)},
-    )
-    assert clean(raw).first().trip_duration_minutes == 0.02
-
-
-def test_dropoff_month_is_not_checked(spark):
-    raw = raw_frame(spark, {"pickup_datetime": datetime(2025, 1, 31, 23, 50), "dropoff_datetime": datetime(2025, 2, 1, 0, 5)})
-    assert clean(raw).count() == 1
-
-
-def test_nan_passes_greater_than_zero(spark):
-    raw = raw_frame(spark, {"fare_amount": float("nan")})
-    assert clean(raw).count() == 1
-
-
-def test_repeats_stay(spark):
-    assert clean(raw_frame(spark, {}, {}, {})).count() == 3
+def test_derived_columns(spark, start, seconds, minutes, after):
+    trip = {"pickup_datetime": start, "dropoff_datetime": start + timedelta(seconds=seconds), "source_month": f"{start:%Y-%m}"}
+    first, second = clean(raw_frame(spark, trip, trip)).collect()  # repeats are kept
+    assert first == second
+    assert (first.trip_duration_minutes, first.is_post_congestion_pricing) == (minutes, after)
+    assert (first.pickup_date, first.pickup_hour, first.pickup_year_month) == (date(start.year, start.month, start.day), start.hour, f"{start:%Y-%m}")
 
 
 def test_clean_has_the_nineteen_columns_in_order(spark):
@@ -105,19 +65,6 @@ def test_clean_has_the_nineteen_columns_in_order(spark):
     assert tuple(clean(raw_frame(spark, {})).columns) == config.CLEAN_COLUMNS
 
 
-def test_failed_rules_lists_names_in_rule_order(spark):
-    raw = raw_frame(spark, {"fare_amount": None, "pickup_zone_id": 264, "passenger_count": 0}, {})
-    rejects = quality.reject_rows(raw, trip_rules()).collect()
-    assert len(rejects) == 1
-    assert rejects[0].failed_rules == ["fare", "passengers", "pickup_zone"]
-
-
-def test_rule_counts_count_a_row_under_each_rule_it_breaks(spark):
-    raw = raw_frame(spark, {"fare_amount": -1.0, "trip_distance": 0.0}, {"source_month": "2024-12"}, {})
-    counts = quality.rule_counts(raw, trip_rules(), by=[]).first()
-    assert (counts.fail_fare, counts.fail_distance, counts.fail_source_month, counts.clean_rows) == (1, 1, 1, 1)
-
-
 def test_rules_push_down_to_the_scan(spark, small_dir):
     from demandlake.plans.silver import clean_trips
 

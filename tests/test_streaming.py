@@ -107,7 +107,7 @@ def test_hourly_metrics_stream_merges_late_files_into_the_days_they_touch(spark,
     shutil.copy(f"{small_dir}/{config.TRIPS_TABLE}.parquet", tmp_path / "arrivals" / f"{config.TRIPS_TABLE}.resent.parquet")
     streams.stream_zone_hourly_metrics(spark, files, out, ck)
     streams.stream_zone_hourly_metrics(spark, files, out, ck)
-    got = spark.read.parquet(out).select(*gold.HOURLY_KEYS, *HOURLY_MEASURES)
+    got = streams.newest_values(spark, out, gold.HOURLY_KEYS).select(*gold.HOURLY_KEYS, *HOURLY_MEASURES)
     months = sorted(silver.source(small_dir).months_present(spark, ["2024-09", "2024-10", "2024-11", "2024-12", "2025-01", "2025-02", "2025-03", "2025-04"]))
     raw = silver.union_months(spark, small_dir, months)
     current = raw.where(F.col("source_month") >= "2024-12")
@@ -116,3 +116,15 @@ def test_hourly_metrics_stream_merges_late_files_into_the_days_they_touch(spark,
     assert len(left) == len(right)
     for a, b in zip(left, right):
         assert a[:6] == b[:6] and all(abs(x - y) < 1e-9 * max(1.0, abs(y)) for x, y in zip(a[6:], b[6:]) if x is not None)
+
+
+def test_a_later_file_adds_a_zone_to_a_stored_day(spark, tmp_path):
+    """The second file's zone joins the day's stored zones, and a batch that runs again changes nothing."""
+    write = streams._keep_changes(str(tmp_path / "hourly"))
+    rows = lambda *r: spark.createDataFrame(r, "pickup_zone_id long, pickup_date date, pickup_hour int, trip_count long")
+    day = datetime(2025, 2, 1).date()
+    write(rows((10, day, 8, 1), (20, day, 8, 4)), 0)
+    for _ in range(2):
+        write(rows((30, day, 8, 2), (10, day, 8, 3)), 1)
+    got = streams.newest_values(spark, str(tmp_path / "hourly"), ["pickup_zone_id", "pickup_date", "pickup_hour"]).collect()
+    assert {r.pickup_zone_id: r.trip_count for r in got} == {10: 3, 20: 4, 30: 2}
