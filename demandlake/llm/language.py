@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -22,6 +22,7 @@ HIDDEN = 12
 STRETCH = 256
 #: Labelled texts per language that training may use, drawn by a hash of the text, and its other settings.
 SAMPLE_PER_LANGUAGE = 400
+SAMPLE_CHARS = 4000
 TRAIN_STEPS = 300
 TRAIN_BATCH = 128
 TRAIN_BYTES = 64
@@ -169,14 +170,19 @@ def has_letter(text: Column) -> Column:
 def train_on(docs: DataFrame) -> LanguageModel | None:
     """A model from at most ``SAMPLE_PER_LANGUAGE`` texts per ``lang``; None if no text with a letter has one.
 
-    The sample takes the texts with the smallest hashes, so it does not depend on how rows are spread.
+    Counting first tells how small a hash has to be for a text to be drawn, so the second reading passes on
+    little more than the sample. Of a longer text, training sees ``SAMPLE_CHARS`` characters from anywhere in it.
     """
     usable = docs.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    ranked = usable.select("lang", F.struct(F.xxhash64("text").alias("h"), F.substring("text", 1, 4000).alias("text")).alias("t"))
-    rows = []
-    for (lang,) in ranked.select("lang").distinct().collect():
-        rows += [(lang, r.t.text) for r in ranked.where(F.col("lang") == lang).orderBy("t.h").limit(SAMPLE_PER_LANGUAGE).collect()]
-    return train([t.encode("utf-8", "surrogatepass") for _, t in rows], [lang for lang, _ in rows]) if rows else None
+    share = F.lit(0.0)
+    for lang, n in usable.groupBy("lang").count().collect():
+        share = F.when(F.col("lang") == lang, F.lit(2.0 * SAMPLE_PER_LANGUAGE / n)).otherwise(share)
+    draw = F.xxhash64("text", "doc_id")
+    start = F.pmod(draw, F.greatest(F.char_length("text") - SAMPLE_CHARS + 1, F.lit(1))).cast("int") + 1
+    drawn = usable.where(F.pmod(draw, F.lit(1 << 30)) < share * (1 << 30)).select("lang", draw.alias("draw"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    rows = drawn.withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LANGUAGE).orderBy("lang", "place").collect()
+    return train([r.text.encode("utf-8", "surrogatepass") for r in rows], [r.lang for r in rows]) if rows else None
 
 
 def identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
