@@ -13,10 +13,12 @@ from pyspark.sql import types as T
 
 from demandlake import config
 from demandlake.jobs import refresh
+from demandlake.plans import report
 from demandlake.sources import fs
-from demandlake.sources.lake import Lakehouse, read_quarantine
+from demandlake.sources.lake import Lakehouse, read_gold, read_quarantine
 from demandlake.sources.landing import land_months as land
 from demandlake.sources.trips import TripTables
+from demandlake.sources.zones import read_zone_lookup
 
 TABLE_COUNTS = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 AUDIT = T.StructType(
@@ -68,3 +70,23 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, months: Sequence[str]
     refresh.write_quarantine(spark, TripTables.in_folder(data_dir), lake, months)
     out = read_quarantine(spark, lake)
     return out.select(*config.RAW_SCHEMA.fieldNames(), "failed_rules")
+
+
+def built_lake(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> Lakehouse:
+    """A new lake with the clean and aggregate tables of the requested months."""
+    inputs, lake = refresh.RawInputs.in_folder(data_dir), new_lake(spark, "report")
+    refresh.silver_refresh(spark, inputs.trips, lake, months)
+    refresh.gold_refresh(spark, lake, inputs.zones_path)
+    return lake
+
+
+def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All report figures at once, from the stored demand-shift and fee tables."""
+    lake = built_lake(spark, data_dir)
+    return report.dashboard_report_of(read_gold(spark, lake, "demand_shift_by_zone"), read_gold(spark, lake, "monthly_cbd_fee_summary"))
+
+
+def borough_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips, revenue and fare per mile by borough with subtotals, from the stored zone-hour table."""
+    hourly = read_gold(spark, built_lake(spark, data_dir), "zone_hourly_metrics")
+    return report.borough_month_report_of(hourly, read_zone_lookup(spark, refresh.RawInputs.in_folder(data_dir).zones_path))

@@ -50,15 +50,18 @@ def period_shift(
     before: str = "avg_daily_trips_before",
     after: str = "avg_daily_trips_after",
     change: str = "pct_change",
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Per key: mean daily value before and after (0.0 for a period with no days) and the % change.
 
     The percent change is ``100 * (after - before) / before`` rounded half up to one place, NULL unless
     the before mean is positive; so a before-only key gets -100.0 and an after-only key NULL.
+    ``extra`` aggregates are computed beside the means.
     """
     out = daily.groupBy(*keys).agg(
         F.coalesce(F.avg(F.when(~F.col(flag), F.col(value))), F.lit(0.0)).cast("double").alias(before),
         F.coalesce(F.avg(F.when(F.col(flag), F.col(value))), F.lit(0.0)).cast("double").alias(after),
+        *extra,
     )
     return out.withColumn(change, pct_change(before, after))
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlake.operators.joins import attach_lookup
 from demandlake.operators.ranking import number_small, top_k
 from demandlake.plans import gold
 
@@ -106,6 +107,37 @@ def dashboard_report_of(
     return out
 
 
+def borough_month_report_of(hourly: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, revenue and mean fare per mile by borough and month, by borough, by month and in total.
+
+    ``hourly`` is the zone-hour table. A zone that the lookup gives several boroughs counts in each of them,
+    but once in the levels that are not split by borough.
+    """
+    by_zone = hourly.groupBy("pickup_zone_id", "pickup_year_month").agg(
+        F.sum("trip_count").alias("trips"),
+        F.sum("total_revenue").alias("revenue"),
+        F.sum(F.col("avg_fare_per_mile") * F.col("trip_count")).alias("fares"),
+        F.sum(F.when(F.col("avg_fare_per_mile").isNotNull(), F.col("trip_count"))).alias("with_fare"),
+    )
+    by_borough = attach_lookup(by_zone, zones, "pickup_zone_id", "LocationID", {"Borough": "borough"}).distinct()
+    figures = [
+        F.coalesce(F.sum("trips"), F.lit(0)).alias("trip_count"),
+        F.sum("revenue").alias("total_revenue"),
+        F.try_divide(F.sum("fares"), F.sum("with_fare")).alias("avg_fare_per_mile"),
+    ]
+    levels = {
+        "borough_month": by_borough.groupBy("borough", "pickup_year_month"),
+        "borough": by_borough.groupBy("borough"),
+        "month": by_zone.groupBy("pickup_year_month"),
+        "total": by_zone.groupBy(),
+    }
+    out = None
+    for level, groups in levels.items():
+        part = groups.agg(*figures).withColumn("level", F.lit(level))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.select("level", "borough", "pickup_year_month", "trip_count", "total_revenue", "avg_fare_per_mile")
+
+
 # ---------------------------------------------------------------------------------------------------
 # Queries over the delivered tables.
 
@@ -160,8 +192,3 @@ def borough_mean_change(
 def monthly_fee_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fee revenue and share of trips charged, month by month in calendar order."""
     return monthly_fee_series_of(gold.monthly_fee_summary(spark, data_dir))
-
-
-def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All report figures at once, built from the demand-shift and fee tables."""
-    return dashboard_report_of(_shift(spark, data_dir), gold.monthly_fee_summary(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from demandlake.jobs import queries
 from demandlake.plans import report
 
 SHIFT = T.StructType(
@@ -106,6 +107,28 @@ def test_fee_series_is_in_month_order(spark):
     assert [(r.position, r.pickup_year_month) for r in rows] == [(1, "2025-01"), (2, "2025-03")]
 
 
-def test_dashboard_report_holds_every_figure(spark, small_dir):
-    figures = {r.figure for r in report.dashboard_report(spark, small_dir).collect()}
-    assert {"total_before", "total_after", "pct_change_citywide", "total_cbd_fee_revenue", "monthly_fee_revenue"} <= figures
+def test_dashboard_report_values(spark):
+    zones = shift(spark, [(7, "North", "Mill", 20.0, 15.0, -25.0), (8, "South", "Quay", 30.0, 36.0, 20.0), (9, "South", "Pier", 2.0, 1.0, -50.0)])
+    fees = spark.createDataFrame([("2025-02", 8, 6, 4.5, 75.0), ("2025-01", 4, 1, 0.75, 25.0)], FEES)
+    rows = {(r.figure, r.position, r.label, r.value) for r in report.dashboard_report_of(zones, fees).collect()}
+    assert rows == {
+        ("total_before", None, None, 52.0),
+        ("total_after", None, None, 52.0),
+        ("pct_change_citywide", None, None, 0.0),
+        ("total_cbd_fee_revenue", None, None, 5.25),
+        ("monthly_fee_revenue", 1, "2025-01", 0.75),
+        ("monthly_fee_revenue", 2, "2025-02", 4.5),
+        ("monthly_share_charged", 1, "2025-01", 25.0),
+        ("monthly_share_charged", 2, "2025-02", 75.0),
+        ("top_loss", 1, "Mill", -25.0),
+        ("top_loss", 2, "Quay", 20.0),
+        ("top_gain", 1, "Quay", 20.0),
+        ("top_gain", 2, "Mill", -25.0),
+        ("borough_mean_change", 1, "North", -25.0),
+        ("borough_mean_change", 2, "South", 20.0),
+    }
+
+
+def test_dashboard_report_reads_stored_tables_only(spark, small_dir):
+    files = queries.dashboard_report(spark, small_dir).inputFiles()
+    assert files and all("/gold/" in f for f in files)
