@@ -63,6 +63,7 @@ class CachedEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self._split = self.tokenizer.model.tokenize
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
@@ -75,15 +76,18 @@ class CachedEncoder:
         found = self.words.get(word)
         if found is not None:
             return found
-        bare = word.removeprefix(" ")
-        if bare.isalpha():
+        letters = word[1:] if word[:1] == " " else word
+        if letters.isalpha():
             symbols = word.replace(" ", _BYTE_SYMBOLS[32]) if word.isascii() else word.encode("utf-8").decode("latin-1").translate(_BYTE_SYMBOLS)
-            return array("H", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
+            ids = self.words[word] = array("H", [t.id for t in self._split(symbols)]).tobytes()
+            return ids
+        if letters[-1:] in (",", ".") and letters[:-1].isalpha():
+            return self._simple(word[:-1]) + self._mark(letters[-1])
         before, line_break, after = word.partition("\n")
         if line_break:
             parts = self._simple(before), self._simple(after)
             return None if None in parts else parts[0] + self._mark("\n") + parts[1]
-        return self._simple(word[:-1]) + self._mark(bare[-1]) if bare[-1:] in (",", ".") and bare[:-1].isalpha() else None
+        return None
 
     @cache
     def _mark(self, mark: str) -> bytes:
