@@ -24,9 +24,11 @@ from demandlake.sources.landing import land_months
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="demandlake")
-    parser.add_argument("stage", choices=["land", "silver", "gold", "full-refresh", "replace-months", "stream-clean"])
+    parser.add_argument("stage", choices=["land", "silver", "gold", "full-refresh", "replace-months", "new-months", "stream-clean"])
     parser.add_argument("--data-dir", required=True, help="folder of the delivered trip tables and zone lookup")
     parser.add_argument("--lake", required=True, help="root folder of the lakehouse tables")
+    parser.add_argument("--month-files", action="store_true", help="--data-dir holds files named for their month, and the lookup as taxi_zone_lookup.csv")
+    parser.add_argument("--format", default="parquet", help="file format of the lakehouse tables, such as parquet or orc")
     parser.add_argument("months", nargs="*", help="yyyy-MM months; none means the default six")
     args = parser.parse_intermixed_args(argv)
     logging.basicConfig(level=logging.INFO)
@@ -39,8 +41,8 @@ def main(argv: list[str] | None = None) -> int:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .getOrCreate()
     )
-    inputs = refresh.RawInputs.in_folder(args.data_dir)
-    lake = Lakehouse(args.lake)
+    inputs = (refresh.RawInputs.month_files if args.month_files else refresh.RawInputs.in_folder)(args.data_dir)
+    lake = Lakehouse(args.lake, args.format)
     months = args.months or None
     if args.stage == "land":
         result = [r.__dict__ for r in land_months(spark, inputs.trips, inputs.zones_path, lake, months)]
@@ -51,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.stage == "stream-clean":
         streams.stream_clean_trips(spark, ArrivingFiles.delivered_tables(args.data_dir), lake)
         result = {"clean_rows": read_clean(spark, lake).count()}
+    elif args.stage == "new-months":
+        result = [r.__dict__ for r in refresh.refresh_new_months(spark, inputs, lake)]
     elif args.stage == "replace-months":
         result = refresh.replace_month_partitions(spark, lake.landing, lake, months or [])
     else:

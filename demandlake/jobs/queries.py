@@ -34,6 +34,11 @@ def table_counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], TABLE_COUNTS)
 
 
+def month_states_frame(spark: SparkSession, states: Sequence[refresh.MonthState]) -> DataFrame:
+    rows = [(s.month, s.action, s.raw_count, s.clean_count) for s in states]
+    return spark.createDataFrame(rows, "month string, action string, raw_count bigint, clean_count bigint")
+
+
 def land_months(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
     """Land the requested months and the lookup; one row per listed month: position, action, rows."""
     inputs = refresh.RawInputs.in_folder(data_dir)

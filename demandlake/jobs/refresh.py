@@ -20,9 +20,12 @@ from demandlake.operators import quality
 from demandlake.plans import gold
 from demandlake.plans.silver import clean, trip_rules
 from demandlake.sources import fs
-from demandlake.sources.lake import Lakehouse, read_clean, read_gold, write_counted
-from demandlake.sources.landing import land_months
-from demandlake.sources.trips import TripSource, TripTables, resolve_months
+from demandlake.sources.lake import (
+    ARRIVAL, BY_BATCH_JOB, REPLACING, Lakehouse, clean_month_path, read_clean, read_gold, streamed_months,
+    write_counted, write_months,
+)
+from demandlake.sources.landing import land_months, landed_counts
+from demandlake.sources.trips import MonthFiles, PublishedTrips, TripSource, TripTables, resolve_months
 from demandlake.sources.zones import read_zone_lookup
 
 logger = logging.getLogger(__name__)
@@ -30,15 +33,20 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RawInputs:
-    """Where the delivered data lives: trip tables carrying ``source_month`` and the zone lookup."""
+    """Where the delivered data lives: the trips, as tables or monthly files, and the zone lookup."""
 
-    trips: TripTables
+    trips: PublishedTrips
     zones_path: str
 
     @classmethod
     def in_folder(cls, folder: str) -> RawInputs:
         return cls(TripTables.in_folder(folder), fs.join(folder, f"{config.ZONES_TABLE}.parquet"))
 
+    @classmethod
+    def month_files(cls, folder: str) -> RawInputs:
+        """A folder of published monthly files with the lookup as headered text beside them."""
+        return cls(MonthFiles(folder), fs.join(folder, "taxi_zone_lookup.csv"))
+
 
 def silver_refresh(
     spark: SparkSession, source: TripSource, lake: Lakehouse, months: Sequence[str] | None = None
@@ -50,12 +58,10 @@ def silver_refresh(
     """
     listed = resolve_months(months)
     raw = source.read(spark, listed)
-    raw_obs, clean_obs = Observation(), Observation()
+    raw_obs = Observation()
     observed_raw = raw.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
-    cleaned = clean(observed_raw).observe(clean_obs, F.count(F.lit(1)).alias("rows"))
-    cleaned.write.mode("overwrite").partitionBy("pickup_year_month").parquet(lake.clean_path)
+    clean_count = write_months(clean(observed_raw), lake.clean_path, "pickup_year_month", lake.format)
     raw_count = int(raw_obs.get.get("rows", 0) or 0)
-    clean_count = int(clean_obs.get.get("rows", 0) or 0)
     return quality.audit_counts(raw_count, clean_count)
 
 
@@ -67,17 +73,23 @@ def build_gold_tables(clean_df: DataFrame, zones: DataFrame) -> dict[str, DataFr
     }
 
 
-def gold_refresh(spark: SparkSession, lake: Lakehouse, zones_path: str | None = None) -> dict[str, int]:
-    """Rebuild the three aggregate tables from the clean table and the lookup; returns rows written.
+def gold_refresh(
+    spark: SparkSession, lake: Lakehouse, zones_path: str | None = None, zones_format: str = "parquet"
+) -> dict[str, int]:
+    """Rebuild the three aggregate tables from the clean table and the lookup (default: the landed one);
+    returns rows written.
 
     The clean table is read with its declared schema, so an empty table gives three empty tables.
     """
     clean_df = read_clean(spark, lake)
-    zones = read_zone_lookup(spark, zones_path or lake.landing.zones_path)
+    if zones_path is None:
+        zones_path, zones_format = lake.landing.zones_path, lake.format
+    zones = read_zone_lookup(spark, zones_path, zones_format)
     tables = build_gold_tables(clean_df, zones)
     # The three tables are independent: write them as concurrent Spark jobs sharing the cluster.
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        written = dict(zip(tables, pool.map(lambda item: write_counted(item[1], lake.gold_path(item[0])), tables.items())))
+        rows = pool.map(lambda item: write_counted(item[1], lake.gold_path(item[0]), fmt=lake.format), tables.items())
+        written = dict(zip(tables, rows))
     counts: dict[str, int] = {}
     for name in tables:
         counts[name] = written[name]
@@ -113,22 +125,61 @@ def replace_month_partitions(
 ) -> dict[str, int]:
     """Re-clean the listed months and replace only their month partitions of the clean table.
 
-    Months absent from the result keep their rows; a month outside the table's months is added.
+    Months absent from the result keep their rows; a month outside the table's months is added. The new rows
+    also replace those that a stream added to the month. Until all are in place, the table can't be read; after
+    a stop, replace the same months again.
     """
     if not months:
         raise ValueError("replace_month_partitions needs at least one month")
-    raw = source.read(spark, list(months))
-    rows = write_counted(clean(raw), lake.clean_path, partition_by=["pickup_year_month"], dynamic=True)
+    cleaned = clean(source.read(spark, list(months)))
+    rows = 0
+    with fs.marked(spark, [fs.join(lake.clean_path, f"{REPLACING}{m}") for m in sorted(set(months))]):
+        streamed = streamed_months(spark, lake, sorted(set(months)))
+        for month in streamed:  # whole folders, with every arrival in them
+            one = cleaned.where(F.col("pickup_year_month") == month).drop("pickup_year_month")
+            if not one.isEmpty():
+                one = one.withColumn(ARRIVAL, F.lit(BY_BATCH_JOB))
+                rows += write_counted(one, clean_month_path(lake, month), [ARRIVAL], fmt=lake.format)
+        if set(months) - set(streamed):
+            others = cleaned.where(~F.col("pickup_year_month").isin(streamed)) if streamed else cleaned
+            rows += write_months(others, lake.clean_path, "pickup_year_month", lake.format, dynamic=True)
     return {"replaced_rows": rows}
 
 
+@dataclass(frozen=True)
+class MonthState:
+    month: str
+    action: str  # "added" by this run, or "kept"
+    raw_count: int
+    clean_count: int
+
+
+def refresh_new_months(spark: SparkSession, inputs: RawInputs, lake: Lakehouse) -> list[MonthState]:
+    """Land, clean and add the months that the lake has not landed yet, then rebuild the aggregate tables.
+
+    The clean table must exist. Months in work carry a marker until the aggregate tables are done, so a run
+    after a stop takes them up again. Without new months nothing is written. Reports every landed month.
+    """
+    in_work = fs.join(lake.root, "_months_in_work")
+    new = sorted((inputs.trips.all_months(spark) - lake.landing.all_months(spark)) | set(fs.names(spark, in_work)))
+    if new:
+        with fs.marked(spark, [fs.join(in_work, m) for m in new]):
+            land_months(spark, inputs.trips, inputs.zones_path, lake, new, count_present=False)
+            replace_month_partitions(spark, lake.landing, lake, new)
+            gold_refresh(spark, lake)
+    landed = sorted(lake.landing.all_months(spark))
+    raw = landed_counts(spark, lake, landed)
+    cleaned = {r["pickup_year_month"]: r["count"] for r in read_clean(spark, lake).groupBy("pickup_year_month").count().collect()}
+    return [MonthState(m, "added" if m in new else "kept", raw[m], cleaned.get(m, 0)) for m in landed]
+
+
 def write_quarantine(
     spark: SparkSession, source: TripSource, lake: Lakehouse, months: Sequence[str] | None = None
 ) -> int:
     """Write every rejected raw trip, with the rules it broke, to the quarantine partitioned by file month."""
     raw = source.read(spark, resolve_months(months))
     rejects = quality.reject_rows(raw, trip_rules())
-    return write_counted(rejects, lake.quarantine_path, partition_by=["source_month"])
+    return write_months(rejects, lake.quarantine_path, "source_month", lake.format)
 
 
 @dataclass(frozen=True)
@@ -142,9 +193,9 @@ class RequestOutcome:
 
 def _publish(spark: SparkSession, built: Lakehouse, lake: Lakehouse) -> None:
     """Replace the clean and aggregate tables of ``lake`` by those of ``built``."""
-    read_clean(spark, built).write.mode("overwrite").partitionBy("pickup_year_month").parquet(lake.clean_path)
+    write_months(read_clean(spark, built), lake.clean_path, "pickup_year_month", lake.format)
     for table in config.GOLD_TABLES:
-        write_counted(read_gold(spark, built, table), lake.gold_path(table))
+        write_counted(read_gold(spark, built, table), lake.gold_path(table), fmt=lake.format)
 
 
 def refresh_by_request(
@@ -162,11 +213,11 @@ def refresh_by_request(
     last: Lakehouse | None = None
     for req in queue:
         listed = resolve_months(req.months)
-        built = Lakehouse(fs.new_run_folder(spark, f"request-{req.request_id}"))
+        built = Lakehouse(fs.new_run_folder(spark, f"request-{req.request_id}"), lake.format)
         try:
             land_months(spark, inputs.trips, inputs.zones_path, lake, listed, count_present=False)
             audit = silver_refresh(spark, lake.landing, built, listed)
-            gold_refresh(spark, built, lake.landing.zones_path)
+            gold_refresh(spark, built, lake.landing.zones_path, lake.format)
         except Exception as err:  # whatever stopped this request must not stop the next
             logger.warning("request %s failed: %s", req.request_id, err)
             outcomes.append(RequestOutcome(req.request_id, "failed", None, None, None))

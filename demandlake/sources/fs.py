@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-STREAM_LOG = "_spark_metadata"
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, sorted; none if it is absent. For folders of months, not of data files."""
+    hpath, fs = _path(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -29,10 +34,21 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+@contextmanager
+def marked(spark: SparkSession, paths: list[str]) -> Iterator[None]:
+    """Keep a marker file at each of ``paths`` while the body runs. They stay if it fails or is stopped, so a later
+    run can tell; only success removes them."""
+    for path in paths:
+        touch(spark, path)
+    yield
+    for path in paths:
+        hpath, fs = _path(spark, path)
+        fs.delete(hpath, False)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """A folder written by a batch job is complete once it committed the ``_SUCCESS`` marker; a
-    streaming file sink's folder is read through its commit log, which lists only committed files."""
-    return exists(spark, join(path, SUCCESS_MARKER)) or exists(spark, join(path, STREAM_LOG))
+    """A folder is complete once the job that wrote it committed the ``_SUCCESS`` marker."""
+    return exists(spark, join(path, SUCCESS_MARKER))
 
 
 def table_state(df: DataFrame, *paths: str) -> tuple:

@@ -1,10 +1,11 @@
 """Monthly trip files: where they live, how one month or a list of months is read into the raw schema.
 
-Two kinds of source are supported:
+Three kinds of source are supported:
 
 * :class:`TripTables` -- delivered tables (one per file layout) whose rows carry the ``source_month`` of
   the monthly file they came from. A month is read with a pushed-down ``source_month`` predicate, so a
   table partitioned by month on disk is pruned to the requested folders.
+* :class:`MonthFiles` -- a folder of published files, where only a file's name tells its month.
 * :class:`LandingArea` -- the landing zone written by :func:`demandlake.sources.landing.land_months`, one
   folder per month, each complete only once Spark committed its ``_SUCCESS`` marker.
 
@@ -14,6 +15,7 @@ that differ in column order, presence, case or numeric type combine by name.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -68,6 +70,15 @@ class TripTables:
     def _read(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
 
+    def layouts(self, spark: SparkSession, months: Sequence[str]) -> list[TripTables]:
+        """One source per file layout."""
+        return [TripTables((path,)) for path in self.paths]
+
+    def rows(self, spark: SparkSession, months: Sequence[str]) -> DataFrame:
+        """The rows of ``months`` as delivered; for a source of one layout."""
+        (path,) = self.paths
+        return self._read(spark, path).where(F.col("source_month").isin(list(months)))
+
     def months_present(self, spark: SparkSession, months: Sequence[str]) -> set[str]:
         return set(months) & self.all_months(spark)
 
@@ -94,6 +105,60 @@ class TripTables:
         return _with_multiplicity(union_all(frames), counts)
 
 
+#: The month at the end of a monthly file's name, before its extension.
+MONTH_IN_NAME = r"(\d{4}-\d{2})(?:\.[A-Za-z]+)*$"
+
+
+@dataclass(frozen=True)
+class MonthFiles:
+    """Published Parquet files of trips, each named for its month (``..._2025-01.parquet``).
+
+    The rows carry no month, so they get that of their file's name. A month may have several files, in any
+    layout. ``files`` narrows the source to some of the folder's files.
+    """
+
+    folder: str
+    files: tuple[str, ...] | None = None
+
+    def _months_of_files(self, spark: SparkSession) -> dict[str, str]:
+        listed = fs.names(spark, self.folder) if self.files is None else self.files
+        found = {name: re.search(MONTH_IN_NAME, name) for name in listed if name.endswith(".parquet")}
+        return {name: match[1] for name, match in found.items() if match}
+
+    def all_months(self, spark: SparkSession) -> frozenset[str]:
+        return frozenset(self._months_of_files(spark).values())
+
+    def months_present(self, spark: SparkSession, months: Sequence[str]) -> set[str]:
+        return set(months) & self.all_months(spark)
+
+    def layouts(self, spark: SparkSession, months: Sequence[str]) -> list[MonthFiles]:
+        """One source per file layout among the files of ``months``; reads the schema of each of these files."""
+        by_layout: dict[str, list[str]] = {}
+        for name, month in self._months_of_files(spark).items():
+            if month in months:
+                layout = spark.read.parquet(fs.join(self.folder, name)).schema.json()
+                by_layout.setdefault(layout, []).append(name)
+        return [MonthFiles(self.folder, tuple(names)) for names in by_layout.values()]
+
+    def rows(self, spark: SparkSession, months: Sequence[str]) -> DataFrame:
+        """The rows of ``months`` as published, with their month added; for a source of one layout."""
+        by_month: dict[str, list[str]] = {}
+        for name, month in self._months_of_files(spark).items():
+            if month in months:
+                by_month.setdefault(month, []).append(fs.join(self.folder, name))
+        return union_all(
+            spark.read.parquet(*paths).withColumn("source_month", F.lit(month)) for month, paths in by_month.items()
+        )
+
+    def read(self, spark: SparkSession, months: Sequence[str], check: bool = True) -> DataFrame:
+        """All rows of the listed months in the raw schema; a month listed n times appears n times."""
+        counts = Counter(months)
+        if check:
+            _require(set(counts), self.months_present(spark, months))
+        frames = [conform(part.rows(spark, months), config.RAW_SCHEMA, config.RENAMES) for part in self.layouts(spark, months)]
+        return _with_multiplicity(union_all(frames), counts)
+
+
 # Written into a landed month's folder once the job that copied it has committed.
 LANDED_MARKER = "_LANDED"
 
@@ -107,6 +172,7 @@ class LandingArea:
     """
 
     root: str
+    format: str = "parquet"
 
     @property
     def trips_root(self) -> str:
@@ -135,6 +201,12 @@ class LandingArea:
         path = self.month_path(month)
         return fs.exists(spark, fs.join(path, LANDED_MARKER)) or fs.is_complete(spark, path)
 
+    def all_months(self, spark: SparkSession) -> frozenset[str]:
+        """Every month with a complete landed copy."""
+        key = f"{MONTH_FOLDER_KEY}="
+        found = [n.removeprefix(key) for n in fs.names(spark, self.trips_root) if n.startswith(key)]
+        return frozenset(self.months_present(spark, found))
+
     def months_present(self, spark: SparkSession, months: Sequence[str]) -> set[str]:
         return {m for m in set(months) if self.is_landed(spark, m)}
 
@@ -142,7 +214,7 @@ class LandingArea:
         return union_all(self._read_copy(spark, path, month) for path in self.month_paths(spark, month))
 
     def _read_copy(self, spark: SparkSession, path: str, month: str) -> DataFrame:
-        raw = spark.read.parquet(path)
+        raw = spark.read.format(self.format).load(path)
         if "source_month" not in {c.lower() for c in raw.columns}:
             raw = raw.withColumn("source_month", F.lit(month))
         return conform(raw, config.RAW_SCHEMA, config.RENAMES).withColumn("source_month", F.lit(month))
@@ -159,7 +231,9 @@ def _require(wanted: set[str], present: set[str]) -> None:
         raise MissingMonthError(f"no monthly trip file for {', '.join(missing)}")
 
 
-TripSource = TripTables | LandingArea
+#: What can be landed.
+PublishedTrips = TripTables | MonthFiles
+TripSource = PublishedTrips | LandingArea
 
 
 def scan_month(spark: SparkSession, source: TripSource, month: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from demandlake import config
 
 
-def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
+def read_zone_lookup(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Every row of the lookup with its four columns as strings, text unchanged.
 
     A ``.csv`` path is read as headered text with no type inference and no white-space trimming, so
     ``LocationID`` stays text even when it looks like a number and a trailing space on a borough name
-    survives. Any other path is read as Parquet (the form the landing area keeps) and cast to strings.
+    survives. Any other path is read as a table in the format ``fmt`` and cast to strings.
     """
     if path.lower().endswith(".csv"):
         df = (
@@ -27,7 +27,7 @@ def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
             .csv(path)
         )
     else:
-        df = spark.read.parquet(path)
+        df = spark.read.format(fmt).load(path)
     return df.select(*[F.col(f.name).cast("string").alias(f.name) for f in config.ZONE_SCHEMA.fields])
 
 

@@ -3,8 +3,10 @@
 Arriving monthly files are read as file streams with their declared layouts and conformed to the common
 raw schema. Exactly-once results come from Spark itself:
 
-* row outputs (clean trips, quarantine, late rows, de-duplicated rows) use the Parquet file sink, whose
-  commit log makes a restarted query neither lose nor repeat a file's rows;
+* clean trips and rejects join the tables that the batch jobs write, each micro-batch in partitions of its
+  own, which it replaces if it runs again;
+* other row outputs (late rows, de-duplicated rows) use the Parquet file sink, whose commit log makes a
+  restarted query neither lose nor repeat a file's rows;
 * aggregates keep their running state in the checkpointed state store and rewrite their table from the
   complete result after each micro-batch, so replaying a batch after a stop rewrites the same table.
 
@@ -30,7 +32,8 @@ from demandlake.operators.joins import attach_lookup
 from demandlake.plans import gold
 from demandlake.plans.silver import clean, trip_rules
 from demandlake.sources import fs
-from demandlake.sources.lake import Lakehouse
+from demandlake.sources.lake import ARRIVAL, Lakehouse, write_months
+from demandlake.sources.trips import MONTH_IN_NAME
 from demandlake.sources.zones import read_zone_lookup
 
 
@@ -49,13 +52,16 @@ class ArrivingFiles:
 
 
 def raw_stream(spark: SparkSession, files: ArrivingFiles) -> DataFrame:
-    """All arriving rows of every layout, conformed to the common raw schema."""
+    """All arriving rows of every layout, conformed to the common raw schema. Rows without a month get that of
+    their file's name."""
+    named = F.nullif(F.regexp_extract("_metadata.file_name", MONTH_IN_NAME, 1), F.lit(""))
     streams = []
     for glob, layout in files.layouts:
         reader = spark.readStream.schema(config.LAYOUTS[layout]).option("pathGlobFilter", glob)
         if files.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files.max_files_per_trigger)
-        streams.append(conform(reader.parquet(files.folder), config.RAW_SCHEMA, config.RENAMES))
+        arrived = reader.parquet(files.folder).withColumn("source_month", F.coalesce("source_month", named))
+        streams.append(conform(arrived, config.RAW_SCHEMA, config.RENAMES))
     return union_all(streams)
 
 
@@ -72,11 +78,30 @@ def run_until_caught_up(writer: DataStreamWriter) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def _append_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> DataStreamWriter:
-    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.option("path", path)
+def _append_files(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+    return df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", path)
+
+
+def _add_to_months(df: DataFrame, path: str, month: str, checkpoint: str, fmt: str) -> DataStreamWriter:
+    """Add arriving rows to a monthly table that batch jobs may write too.
+
+    A micro-batch that was written before a stop is not written again, so it can't bring back rows that a batch
+    job has replaced since.
+    """
+    spark = df.sparkSession
+    if not fs.is_complete(spark, path):
+        write_months(spark.createDataFrame([], df.schema), path, month, fmt)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        written = fs.join(f"{checkpoint}-written", str(batch_id))
+        if fs.exists(spark, written):
+            return
+        rows = batch.withColumn(ARRIVAL, F.lit(f"stream-{batch_id}"))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(month, ARRIVAL).format(fmt).save(path)
+        fs.touch(spark, written)
+
+    return df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
 def _rewrite_table(path: str, finish: Callable[[DataFrame], DataFrame] | None = None):
@@ -104,11 +129,11 @@ def stream_clean_trips(spark: SparkSession, files: ArrivingFiles, lake: Lakehous
     """Append clean trips (partitioned by month) and quarantine rejects (by file month) as files arrive."""
     raw = raw_stream(spark, files)
     run_until_caught_up(
-        _append_files(clean(raw), lake.clean_path, _checkpoint(lake, "clean"), ["pickup_year_month"])
+        _add_to_months(clean(raw), lake.clean_path, "pickup_year_month", _checkpoint(lake, "clean"), lake.format)
     )
-    rejects = quality.reject_rows(raw_stream(spark, files), trip_rules())
+    rejects = quality.reject_rows(raw, trip_rules())
     run_until_caught_up(
-        _append_files(rejects, lake.quarantine_path, _checkpoint(lake, "quarantine"), ["source_month"])
+        _add_to_months(rejects, lake.quarantine_path, "source_month", _checkpoint(lake, "quarantine"), lake.format)
     )
 
 
