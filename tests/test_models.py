@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from demandlake.plans import analytics, models, silver
+from demandlake.plans import analytics, gold, models, silver
 
 
 def _clean_pd(spark, folder) -> pd.DataFrame:
@@ -165,23 +165,37 @@ def test_bootstrap_is_repeatable_and_brackets_the_estimate(spark, small_dir):
     assert inside and sum(r.ci_low <= r.pct_change <= r.ci_high for r in inside) >= 0.8 * len(inside)
 
 
-def test_classifier_reports_held_out_metrics(spark, mid_dir):
-    metrics = {r.metric: r.value for r in models.cbd_fee_classifier(spark, mid_dir).collect()}
-    assert metrics["test_rows"] > 0 and metrics["train_rows"] > metrics["test_rows"]
-    assert 0.0 <= metrics["test_auc"] <= 1.0
-
-
-def test_every_zone_with_before_trips_gets_one_cluster(spark, small_dir):
-    out = models.zone_profile_clusters(spark, small_dir, k=3)
-    before_zones = silver.clean_trips(spark, small_dir).where(~F.col("is_post_congestion_pricing")).select("pickup_zone_id").distinct().count()
-    assert out.select("pickup_zone_id").distinct().count() == out.count() <= before_zones
-    assert {r.cluster_id for r in out.collect()} <= {0, 1, 2}
-
-
-def test_counterfactual_covers_every_after_day(spark, small_dir):
-    rows = models.counterfactual_demand_forecast(spark, small_dir).collect()
-    assert rows and all(r.fit_days == 96 for r in rows)
-    assert all(r.forecast_avg_daily_after >= 0 for r in rows)
+def test_classifier_beats_the_majority_and_predicts_trips_without_a_recorded_fee(spark, odd_dir):
+    trips = models.cbd_fee_classifier(spark, odd_dir)
+    assert trips.sparkSession is spark or trips.sparkSession._jsparkSession.equals(spark._jsparkSession)
+    after = gold.after_policy(silver.clean_trips(spark, odd_dir))
+    assert trips.count() == after.count()
+    assert trips.where("charge_probability IS NULL OR NOT charge_probability BETWEEN 0 AND 1").isEmpty()
+    assert not trips.where("charged IS NULL").isEmpty()
+    held = trips.where("held_out AND charged IS NOT NULL").toPandas()
+    share = held.charged.astype(float).mean()
+    assert (held.charged == held.charge_predicted).mean() > max(share, 1 - share) + 0.05
+
+
+def test_every_zone_keeps_its_row_and_those_with_earlier_trips_get_a_cluster(spark, small_dir):
+    out = models.zone_profile_clusters(spark, small_dir, k=3).collect()
+    trips = silver.clean_trips(spark, small_dir)
+    zones = {r[0] for r in trips.select("pickup_zone_id").distinct().collect()}
+    earlier = {r[0] for r in trips.where("NOT is_post_congestion_pricing").select("pickup_zone_id").distinct().collect()}
+    assert sorted(r.pickup_zone_id for r in out) == sorted(zones)
+    assert {r.pickup_zone_id for r in out if r.cluster_id is not None} == earlier
+    assert {r.cluster_id for r in out} - {None} == {0, 1, 2}
+
+
+def test_forecast_has_every_later_day_of_the_listed_months_only(spark, small_dir):
+    rows = models.counterfactual_demand_forecast(spark, small_dir, ["2024-10", "2024-12", "2025-02"]).collect()
+    assert {r.fit_days for r in rows} == {62}
+    assert {r.pickup_date.strftime("%Y-%m") for r in rows} == {"2025-02"}
+    assert len(rows) == 28 * len({r.pickup_zone_id for r in rows})
+    assert all(r.forecast_trips >= 0 for r in rows)
+    first = silver.clean_trips(spark, small_dir, ["2024-10", "2024-12", "2025-02"]).select("pickup_zone_id").distinct()
+    later = silver.clean_trips(spark, small_dir, ["2025-02"])
+    assert sum(r.actual_trips for r in rows) == later.join(first, "pickup_zone_id").count()
 
 
 def test_exact_percentiles_refine_large_groups_exactly(spark):
