@@ -2,7 +2,9 @@
 
 The first pass labels each block of text by its length, its share of stop words and its share of linked
 text, together with what the markup says of the part of the page it is in. Blocks too short to tell stay
-open; the second pass gives them the label of the nearest decided neighbour.
+open, as do long ones with few stop words, such as code and tables; the second pass labels them after their
+decided neighbours. An ``article`` or ``main`` element speaks for the blocks inside and against those
+outside, but does not decide alone.
 """
 
 from __future__ import annotations
@@ -26,12 +28,15 @@ STOP_WORDS = frozenset(
 MAX_LINKED = 0.35
 MIN_CHARS = 70
 MIN_STOP_SHARE = 0.12
+#: Least length of main text outside the element that a page marks as its main text.
+MIN_OUTSIDE_CHARS = 200
 
 #: Elements whose text is never shown, or is only a control.
 _HIDDEN = frozenset("head script style noscript template iframe object svg math select textarea button option datalist canvas audio video".split())
 _RAW = frozenset("script style textarea title noscript iframe".split())
 _BOILERPLATE = frozenset("nav header footer aside form menu dialog".split())
 _CONTENT = frozenset("article main".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in an element's class, id or role that mark page furniture, and those that mark the main text.
@@ -51,7 +56,7 @@ class Block:
     linked: int
     furniture: bool
     content: bool
-    keep: bool | None = None
+    heading: bool
 
 
 def _is_furniture(tag: str, attributes: str) -> bool:
@@ -79,7 +84,7 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append(Block(text, linked, furniture, content))
+            blocks.append(Block(text, linked, furniture, content, any(t[0] in _HEADINGS for t in open_tags)))
         pieces.clear()
         linked = 0
 
@@ -128,52 +133,64 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
+def _is_linked(block: Block) -> bool:
+    return block.linked > MAX_LINKED * len(block.text)
+
+
 def _decide(block: Block, has_content: bool) -> bool | None:
-    """First pass: True for main text, False for page furniture, None where the block is too short to tell."""
+    """First pass: True for main text, False for page furniture, None where the block alone does not tell."""
     size = len(block.text)
-    if block.furniture or (has_content and not block.content):
-        return False
-    if block.linked > MAX_LINKED * size and not block.content:
+    if block.furniture:
         return False
-    if size < MIN_CHARS:
-        return None
+    if _is_linked(block):
+        return None if block.content and block.heading else False
+    outside = has_content and not block.content
+    if size < (MIN_OUTSIDE_CHARS if outside else MIN_CHARS):
+        return False if outside else None
     words = block.text.lower().split()
     stops = sum(w.strip(".,;:!?\"'()[]#*$%&") in STOP_WORDS for w in words)
     if stops >= MIN_STOP_SHARE * len(words):
         return True
-    return None if block.content else False
+    return False if outside else None
+
+
+def _neighbours(labels: list[bool | None]) -> list[list[int]]:
+    """For each place, the closest labelled places before and after it, the one before first."""
+    found: list[list[int]] = [[] for _ in labels]
+    for places in (range(len(labels)), range(len(labels) - 1, -1, -1)):
+        last = None
+        for i in places:
+            if last is not None:
+                found[i].append(last)
+            last = i if labels[i] is not None else last
+    return found
+
+
+def _kept(blocks: list[Block]) -> list[bool]:
+    """Both passes. Open blocks inside a marked main text are kept if a decided neighbour is, or if there is
+    none; page furniture among them says nothing of its neighbours. Elsewhere, long open blocks are kept if a
+    decided neighbour is, or if the page has no other main text; then short ones follow the closest block."""
+    has_content = any(b.content and not b.furniture and not _is_linked(b) for b in blocks)
+    labels = [_decide(b, has_content) for b in blocks]
+    inside = [i for i, b in enumerate(blocks) if b.content and not b.furniture]
+    near = _neighbours([labels[i] for i in inside])
+    settled = {i: not n or any(labels[inside[k]] for k in n) for i, n in zip(inside, near) if labels[i] is None}
+    near, alone = _neighbours(labels), not any(labels)
+    for i, b in enumerate(blocks):
+        if labels[i] is None and not b.content and len(b.text) >= MIN_CHARS:
+            settled[i] = alone or any(labels[k] for k in near[i])
+    labels = [settled.get(i, label) for i, label in enumerate(labels)]
+    near = _neighbours(labels)
+    return [bool(label if label is not None else labels[min(n, key=lambda k: abs(k - i))] if n else True) for i, (label, n) in enumerate(zip(labels, near))]
 
 
 def main_text(page: str | None) -> str:
     """The main text's blocks in page order, one per line; empty if there is none or the page is NULL.
 
-    Where a page marks its main text with an ``article`` or ``main`` element, that mark is the nearest
-    decided neighbour of the open blocks inside. Elsewhere it is the closest decided block, the earlier one
-    at equal distance; a page with no decided block at all has no main text to tell from the rest, and all
-    its open blocks are kept.
+    A page with no decided block at all has no main text to tell from the rest, and all its open blocks are kept.
     """
     blocks = page_blocks(page or "")
-    has_content = any(b.content and not b.furniture for b in blocks)
-    decided: list[bool | None] = [_decide(b, has_content) for b in blocks]
-    before, last = [], None
-    for i, d in enumerate(decided):
-        last = i if d is not None else last
-        before.append(last)
-    after, last = [None] * len(blocks), None
-    for i in range(len(blocks) - 1, -1, -1):
-        last = i if decided[i] is not None else last
-        after[i] = last
-    kept = []
-    for i, b in enumerate(blocks):
-        label = decided[i]
-        if label is None and b.content:
-            label = True
-        elif label is None:
-            near = [j for j in (before[i], after[i]) if j is not None]
-            label = decided[min(near, key=lambda j: abs(j - i))] if near else True
-        if label:
-            kept.append(b.text)
-    return "\n".join(kept)
+    return "\n".join(b.text for b, keep in zip(blocks, _kept(blocks)) if keep)
 
 
 @F.arrow_udf(StringType())

@@ -20,6 +20,13 @@ def test_unmarked_page_is_judged_by_its_blocks():
     assert main_text(page) == f"{LONG}\nYes.\n{LONG}"
 
 
+def test_blocks_of_an_article_are_judged_too():
+    links = "".join(f'<li><a href="/{i}">Another story of the day {i}</a></li>' for i in range(4))
+    code = "<pre>" + "x[i]=y[i]+1; " * 10 + "</pre>"
+    page = f"<article><h1><a href='/'>Title</a></h1><p>{LONG}</p>{code}<ul>{links}</ul><p>{LONG}</p></article><div><p>{LONG} {LONG}</p><p>Imprint</p></div>"
+    assert main_text(page).split("\n") == ["Title", LONG, ("x[i]=y[i]+1; " * 10).strip(), LONG, f"{LONG} {LONG}"]
+
+
 def test_broken_and_empty_pages(spark):
     pages = [(1, "u", None), (1, "u", ""), (2, None, "<article><p>Cut of"), (3, "u", "<article><p>a</p><p cla"), (4, "u", "<nav>x</nav>"), (5, "u", "1 < 2 & 3"), (6, "u", "<article><p>" + "é " * 50_000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
