@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import html
 import re
+import unicodedata
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from demandlake.llm.text import stored
+
 #: Very frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
     """a an and are as at be by for from has he her his in is it its not of on or she that the their they this to was were which with you
@@ -25,6 +30,10 @@ STOP_WORDS = frozenset(
     als auf das dem den der des die ein eine für im in ist mit nicht sich sie und von zu
     al como con de del el en es la las lo los más no o para pero por que se su un una y""".split()
 )
+#: Languages, as pages declare them, that STOP_WORDS covers; for others stop words are learned from the pages.
+COVERED = frozenset("en fr de es".split())
+#: Learned stop words: at most so many per language, on at least this share of its pages, from so many pages on.
+LEARNED_WORDS, LEARNED_SHARE, LEARNED_PAGES = 60, 1 / 3, 20
 MAX_LINKED = 0.35
 MIN_CHARS = 70
 MIN_STOP_SHARE = 0.12
@@ -45,27 +54,40 @@ _FURNITURE_NAMES = frozenset(
     modal nav navbar navigation newsletter notice notices notification pagination popup promo promoted related replies share sharing sidebar
     social sponsor sponsored subscribe toolbar widget complementary contentinfo search""".split()
 )
+#: First words of names such as "no-sidebar", which tell of the layout around an element's text.
+_LAYOUT_NAMES = frozenset("has no not with without".split())
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD_PARTS = re.compile(r"[A-Z]?[a-z]+")
+_LANGUAGE = re.compile(r"<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]{2,3})\b", re.I)
+#: Chinese, Japanese and Thai characters: written without spaces, each says about as much as three letters.
+_UNSPACED = re.compile("[\u0e01-\u0e5b\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff]")
 
 
 @dataclass
 class Block:
+    """A block's text with its linked characters and what the markup says: ``marked`` and ``named`` as page
+    furniture by an element or by a name, ``content`` inside the main text, ``wrapped`` if that in turn is
+    inside an element named as furniture. ``furniture`` is what the passes go by."""
+
     text: str
     linked: int
-    furniture: bool
+    marked: bool
+    named: bool
     content: bool
+    wrapped: bool
     heading: bool
+    furniture: bool = False
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
-    if tag in _BOILERPLATE:
-        return True
+def _is_named_furniture(tag: str, attributes: str) -> bool:
     if tag in ("html", "body") or tag in _CONTENT or not attributes:
         return False
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes))
-    return any(w.lower() in _FURNITURE_NAMES for w in _WORD_PARTS.findall(names))
+    for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).split():
+        words = [w.lower() for w in _WORD_PARTS.findall(name)]
+        if words and words[0] not in _LAYOUT_NAMES and not _FURNITURE_NAMES.isdisjoint(words):
+            return True
+    return False
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -76,15 +98,16 @@ def page_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     pieces: list[str] = []
-    open_tags: list[tuple[str, bool, bool, bool]] = []  # tag, hidden, furniture, content
-    hidden = furniture = content = False
+    nothing = ("", False, False, False, False, False)
+    open_tags: list[tuple[str, bool, bool, bool, bool, bool]] = []  # tag, hidden, marked, named, content, wrapped
+    hidden = marked = named = content = wrapped = False
     links, linked = 0, 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append(Block(text, linked, furniture, content, any(t[0] in _HEADINGS for t in open_tags)))
+            blocks.append(Block(text, linked, marked, named, content, wrapped, any(t[0] in _HEADINGS for t in open_tags)))
         pieces.clear()
         linked = 0
 
@@ -112,7 +135,7 @@ def page_blocks(page: str) -> list[Block]:
                 close_block()
             if depth is not None:
                 del open_tags[depth:]
-                _, hidden, furniture, content = open_tags[-1] if open_tags else ("", False, False, False)
+                _, hidden, marked, named, content, wrapped = open_tags[-1] if open_tags else nothing
             continue
         if tag not in _INLINE:
             close_block()
@@ -120,10 +143,14 @@ def page_blocks(page: str) -> list[Block]:
             continue
         if tag in ("p", "li") and open_tags and open_tags[-1][0] == tag:
             open_tags.pop()
-            _, hidden, furniture, content = open_tags[-1] if open_tags else ("", False, False, False)
-        marked = _is_furniture(tag, token[3]) and not (tag == "header" and content)
-        hidden, furniture, content = hidden or tag in _HIDDEN, furniture or marked, content or tag in _CONTENT
-        open_tags.append((tag, hidden, furniture, content))
+            _, hidden, marked, named, content, wrapped = open_tags[-1] if open_tags else nothing
+        hidden = hidden or tag in _HIDDEN
+        marked = marked or (tag in _BOILERPLATE and not (tag == "header" and content))
+        if tag in _CONTENT and not content:
+            content, wrapped, named = True, named, False
+        elif not (tag == "header" and content):
+            named = named or _is_named_furniture(tag, token[3])
+        open_tags.append((tag, hidden, marked, named, content, wrapped))
         if tag in _RAW:
             end = re.compile(rf"</{tag}\b", re.I).search(page, at)
             if not hidden:
@@ -137,9 +164,27 @@ def _is_linked(block: Block) -> bool:
     return block.linked > MAX_LINKED * len(block.text)
 
 
-def _decide(block: Block, has_content: bool) -> bool | None:
+def _size(text: str) -> int:
+    return len(text) if text.isascii() else len(text) + 2 * len(_UNSPACED.findall(text))
+
+
+def _words(text: str) -> list[str]:
+    spaced = text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)
+    return [w.strip(".,;:!?\"'()[]#*$%&«»„“”。，、") for w in spaced.lower().split()]
+
+
+def page_language(page: str, blocks: list[Block]) -> str:
+    """The language that the page declares, or else the script of its first running text ("CYRILLIC")."""
+    declared = _LANGUAGE.search(page)
+    if declared:
+        return declared[1].lower()
+    letter = next((c for b in blocks if not b.marked and _size(b.text) >= MIN_CHARS for c in b.text if c.isalpha()), "")
+    return unicodedata.name(letter, "?").split()[0] if letter else ""
+
+
+def _decide(block: Block, has_content: bool, stop_words: frozenset[str]) -> bool | None:
     """First pass: True for main text, False for page furniture, None where the block alone does not tell."""
-    size = len(block.text)
+    size = _size(block.text)
     if block.furniture:
         return False
     if _is_linked(block):
@@ -147,8 +192,8 @@ def _decide(block: Block, has_content: bool) -> bool | None:
     outside = has_content and not block.content
     if size < (MIN_OUTSIDE_CHARS if outside else MIN_CHARS):
         return False if outside else None
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()[]#*$%&") in STOP_WORDS for w in words)
+    words = _words(block.text)
+    stops = sum(w in stop_words for w in words)
     if stops >= MIN_STOP_SHARE * len(words):
         return True
     return False if outside else None
@@ -166,39 +211,95 @@ def _neighbours(labels: list[bool | None]) -> list[list[int]]:
     return found
 
 
-def _kept(blocks: list[Block]) -> list[bool]:
+def _kept(blocks: list[Block], stop_words: frozenset[str]) -> list[bool]:
     """Both passes. Open blocks inside a marked main text are kept if a decided neighbour is, or if there is
     none; page furniture among them says nothing of its neighbours. Elsewhere, long open blocks are kept if a
     decided neighbour is, or if the page has no other main text; then short ones follow the closest block."""
     has_content = any(b.content and not b.furniture and not _is_linked(b) for b in blocks)
-    labels = [_decide(b, has_content) for b in blocks]
+    labels = [_decide(b, has_content, stop_words) for b in blocks]
     inside = [i for i, b in enumerate(blocks) if b.content and not b.furniture]
     near = _neighbours([labels[i] for i in inside])
     settled = {i: not n or any(labels[inside[k]] for k in n) for i, n in zip(inside, near) if labels[i] is None}
     near, alone = _neighbours(labels), not any(labels)
     for i, b in enumerate(blocks):
-        if labels[i] is None and not b.content and len(b.text) >= MIN_CHARS:
+        if labels[i] is None and not b.content and _size(b.text) >= MIN_CHARS:
             settled[i] = alone or any(labels[k] for k in near[i])
     labels = [settled.get(i, label) for i, label in enumerate(labels)]
     near = _neighbours(labels)
     return [bool(label if label is not None else labels[min(n, key=lambda k: abs(k - i))] if n else True) for i, (label, n) in enumerate(zip(labels, near))]
 
 
-def main_text(page: str | None) -> str:
+def main_text(page: str | None, learned: Mapping[str, frozenset[str]] | None = None) -> str:
     """The main text's blocks in page order, one per line; empty if there is none or the page is NULL.
 
-    A page with no decided block at all has no main text to tell from the rest, and all its open blocks are kept.
+    ``learned`` has further stop words by :func:`page_language`. A page with no decided block at all has no
+    main text to tell from the rest, and all its open blocks are kept. Names count less than elements: if the
+    only ``article`` is inside an element named as furniture, the reading that finds more text holds, and
+    names are left aside where they would leave a page with running text empty.
     """
-    blocks = page_blocks(page or "")
-    return "\n".join(b.text for b, keep in zip(blocks, _kept(blocks)) if keep)
+    page = page or ""
+    blocks = page_blocks(page)
+    stop_words = STOP_WORDS | learned.get(page_language(page, blocks), frozenset()) if learned else STOP_WORDS
 
+    def read() -> str:
+        return "\n".join(b.text for b, keep in zip(blocks, _kept(blocks, stop_words)) if keep)
 
-@F.arrow_udf(StringType())
-def _main_texts(pages: pa.Array) -> pa.Array:
-    return pa.array([main_text(p.as_py()) for p in pages], pa.string())
+    for b in blocks:
+        b.furniture = b.marked or b.named or b.wrapped
+    text = read()
+    if any(b.wrapped for b in blocks) and not any(b.content and not b.furniture for b in blocks):
+        for b in blocks:
+            b.furniture = b.marked or b.named
+        text = max(text, read(), key=len)
+    if not text and any(not b.marked and not _is_linked(b) and _size(b.text) >= MIN_CHARS for b in blocks):
+        for b in blocks:
+            b.furniture = b.marked
+        text = read()
+    return text
+
+
+def learned_stop_words(pages: DataFrame) -> dict[str, frozenset[str]]:
+    """By :func:`page_language`, the words that most pages in a language outside ``COVERED`` have in common."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[tuple[str, str]] = Counter()
+
+        def flush() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.string()), pa.array(counts.values(), pa.int64())], names=["lang", "word", "n"])
+
+        for batch in batches:
+            for value in batch.column("html"):
+                page = value.as_py() or ""
+                declared = _LANGUAGE.search(page)
+                if declared and declared[1].lower() in COVERED:
+                    continue
+                blocks = page_blocks(page)
+                running = [b.text for b in blocks if not b.marked and not _is_linked(b) and _size(b.text) >= MIN_CHARS]
+                if running:
+                    lang = page_language(page, blocks)
+                    counts.update((lang, w) for w in {"", *(w for t in running for w in _words(t))})
+                if len(counts) > 500_000:
+                    yield flush()
+                    counts.clear()
+        yield flush()
+
+    counts = pages.select("html").mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "page-words")
+    totals = counts.where((F.col("word") == "") & (F.col("n") >= LEARNED_PAGES)).select("lang", F.col("n").alias("pages"))
+    common = counts.where("word <> ''").join(F.broadcast(totals), "lang").where(F.col("n") >= LEARNED_SHARE * F.col("pages"))
+    found: dict[str, list[str]] = {}
+    for row in sorted(common.collect(), key=lambda r: (-r.n / r.pages, r.word)):
+        found.setdefault(row.lang, []).append(row.word)
+    return {lang: frozenset(words[:LEARNED_WORDS]) for lang, words in found.items()}
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` (:func:`main_text` of ``html``) and ``n_chars`` for every row of
     ``pages``, repeated rows included; other columns are left out."""
-    return pages.select("page_id", "url", _main_texts("html").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+    learned = learned_stop_words(pages)
+
+    @F.arrow_udf(StringType())
+    def main_texts(html: pa.Array) -> pa.Array:
+        return pa.array([main_text(p.as_py(), learned) for p in html], pa.string())
+
+    return pages.select("page_id", "url", main_texts("html").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -1,4 +1,6 @@
-from demandlake.llm.html_text import main_text, page_texts
+import random
+
+from demandlake.llm.html_text import learned_stop_words, main_text, page_texts
 
 # Made-up pages for the tests.
 LONG = "This is a paragraph of the story, and it is long enough to be told from the rest of the page by its words."
@@ -27,6 +29,28 @@ def test_blocks_of_an_article_are_judged_too():
     assert main_text(page).split("\n") == ["Title", LONG, ("x[i]=y[i]+1; " * 10).strip(), LONG, f"{LONG} {LONG}"]
 
 
+def test_names_of_wrappers_do_not_empty_a_page():
+    notice = "<p>We use cookies on this site to show it to you as it is meant to be and to learn from the visits.</p>"
+    assert main_text(f"{notice}<div class='right-sidebar'><article><p>{LONG}</p><p>{LONG}</p></article></div>") == f"{LONG}\n{LONG}"
+    assert main_text(f"<div class='no-sidebar'><p>{LONG}</p></div><div class='sidebar'><p>{LONG}</p></div>") == LONG
+    assert main_text(f"<div class='sidebar-layout'><p>{LONG}</p></div>") == LONG
+    assert main_text(f"<p>{LONG}</p><p>{LONG}</p><div class='sidebar'><article>Teaser</article></div>") == f"{LONG}\n{LONG}"
+
+
+def test_pages_in_other_languages_and_code_are_not_lost(spark):
+    rng = random.Random(2)
+    menu = "<div>" + "".join(f'<a href="/{i}">Menu {i} </a>' for i in range(9)) + "</div>"
+    words = ["".join(rng.choice("абвгдежзиклмн") for _ in range(7)) for _ in range(3000)]
+    russian = [" ".join(w for _ in range(12) for w in (rng.choice(["и", "в", "не"]), *rng.sample(words, 2))) for _ in range(30)]
+    chinese = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(60))
+    code = ("x[i]=y[i]+1; " * 10).strip()
+    texts = [*russian, chinese, f"{LONG}\n{code}\n{code}\n{code}"]
+    pages = [(i, "u", menu + "".join(f"<p>{p}</p>" for p in t.split("\n")) + menu) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert learned_stop_words(frame) == {"CYRILLIC": {"и", "в", "не"}}
+    assert {r.page_id: r.text for r in page_texts(frame).collect()} == dict(enumerate(texts))
+
+
 def test_broken_and_empty_pages(spark):
     pages = [(1, "u", None), (1, "u", ""), (2, None, "<article><p>Cut of"), (3, "u", "<article><p>a</p><p cla"), (4, "u", "<nav>x</nav>"), (5, "u", "1 < 2 & 3"), (6, "u", "<article><p>" + "é " * 50_000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
