@@ -46,6 +46,22 @@ def test_common_words_are_told_apart_by_what_they_answer(spark):
     assert got == {1: None, 2: None, 3: 1, 4: 2, 5: 4, 6: 3}
 
 
+def test_partial_quotations_find_their_message(spark):
+    """One paragraph, a text without its signature, a rewrapped sentence, two messages in turn, and a greeting alone."""
+    mail = [
+        (1, 1, "The meeting room is taken on Friday.\n\nCould we use the large hall instead? It has a screen.\n\nKind regards from\nRobin of the office"),
+        (2, 2, "The caterer needs the number of guests by Tuesday evening.\nKind regards from\nRobin of the office"),
+        (3, 3, "> Could we use the large hall instead?\nYes."),
+        (4, 4, "> The caterer needs the number of guests by Tuesday evening.\nForty."),
+        (5, 5, "> The caterer needs the number\n> of guests by Tuesday evening.\nWhy?"),
+        (6, 6, "> The meeting room is taken on Friday.\nBy whom?\n> The caterer needs the number of guests by Tuesday evening.\nForty."),
+        *[(i, i, f"Note {i}\nHave a good weekend") for i in range(10, 40)],
+        (50, 50, "> A note that nobody here has sent\n> Have a good weekend\nYou too"),
+    ]
+    got = {r.message_id: r.parent_id for r in conversations(spark.createDataFrame(mail, "message_id long, sent long, text string")).collect()}
+    assert {k: v for k, v in got.items() if v} == {3: 1, 4: 2, 5: 2, 6: 2}
+
+
 def test_long_threads_and_no_rows(spark):
     mail = [(i, i, (f"> word {i - 1}\n" if i else "") + f"word {i}") for i in range(70)]
     frame = spark.createDataFrame(mail, "message_id long, sent long, text string")
