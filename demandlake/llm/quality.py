@@ -16,11 +16,17 @@ from demandlake.llm.text import space_words, stored
 MIN_WORDS = 50
 CORE_SHARE = 0.75
 MIN_GROUP = 200
-#: Squared distance beyond which a document is rejected. Under a normal distribution of three features,
-#: about one document in a million lies outside; real text has heavier tails, so it leaves room for them.
-MAX_DISTANCE2 = 60.0
-#: (name, least standard deviation): keeps a feature that hardly varies from rejecting small deviations.
-FEATURES = (("word_length", 0.10), ("symbols", 0.25), ("repeats", 0.25))
+#: Squared distance beyond which a document is rejected: the chi-square quantile that one in a million
+#: documents exceeds under a normal distribution of four features.
+MAX_DISTANCE2 = 33.4
+#: The nearest CORE_SHARE of normal data in four dimensions vary less than all of it; this evens their variances out.
+CORE_SCALE = 1.49
+#: (name, least standard deviation): keeps a feature that hardly varies from rejecting small deviations. Where
+#: none is usual, one symbol in nine words or a quarter of the words repeated is too far.
+FEATURES = (("word_length", 0.08), ("symbols", 0.2), ("repeats", 0.2), ("dup_lines", 0.2))
+
+#: Lines added to each document's number when its repeated ones are weighed: one of four is no sign, ten of thirty are.
+SPARE_LINES = 10
 
 
 def _sum(array: Column) -> Column:
@@ -51,7 +57,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """Counts over each whole text, with ``doc_id``, ``lang`` and ``source``; a NULL text counts as empty.
 
     ``n_words``; ``word_chars``: characters in words; ``n_symbols``: characters that markup and code
-    use; ``n_dup_lines``: lines with a word that equal an earlier line; ``n_repeat_words``: words in
+    use; ``n_lines``: lines with a word; ``n_dup_lines``: of these, the ones that equal an earlier line; ``n_repeat_words``: words in
     three-word windows that occur twice or more.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -68,6 +74,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.size(w).cast("long").alias("n_words"),
         _sum(F.transform(w, F.char_length)).alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         w,
         windows.alias("windows"),
@@ -87,13 +94,14 @@ def _features() -> list[Column]:
         F.log((F.col("word_chars") + 1) / (n + 1) + 0.5),
         F.log(F.lit(1.0) + F.lit(20.0) * F.col("n_symbols") / n),
         F.log(F.lit(1.0) + F.lit(10.0) * F.col("n_repeat_words") / n),
+        F.log(F.lit(1.0) + F.lit(10.0) * F.col("n_dup_lines") / (F.col("n_lines") + SPARE_LINES)),
     ]
 
 
 def _moments(x: list[Column]) -> list[Column]:
     d = range(len(x))
     means = [F.avg(x[i]).alias(f"m{i}") for i in d]
-    return means + [F.covar_pop(x[i], x[j]).alias(f"c{i}{j}") for i in d for j in range(i + 1)]
+    return means + [(F.covar_pop(x[i], x[j]) * CORE_SCALE).alias(f"c{i}{j}") for i in d for j in range(i + 1)]
 
 
 def _factor(groups: DataFrame) -> DataFrame:

@@ -46,5 +46,22 @@ def test_rejects_outliers_of_a_group_and_keeps_the_rest(make_docs):
     assert rejected == odd
 
 
+def test_each_statistic_rejects_by_itself(make_docs):
+    """Documents like the rest of their source but for repeated words, repeated lines, symbols or long words."""
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(100, 999)]
+    lines = lambda n: [" ".join(rng.choice(words) for _ in range(10)) for _ in range(n)]
+    phrase = " ".join(rng.sample(words, 9))
+    odd = [
+        "\n".join([*lines(11), *[f"{phrase} {w}" for w in rng.sample(words, 10)]]),
+        "\n".join([*lines(20), *["one two"] * 12]),
+        "\n".join(lines(20)).replace("w1", "#1").replace("w2", "#2"),
+        "\n".join(lines(20)).replace("w", "wwwww"),
+    ]
+    rows = quality_verdicts(make_docs(["\n".join(lines(20)) for _ in range(300)] + odd)).collect()
+    assert not any(r.base_failed for r in rows)
+    assert {r.doc_id for r in rows if not r.kept} == {300, 301, 302, 303}
+
+
 def test_no_rows(make_docs):
     assert quality_verdicts(make_docs(["x"]).limit(0)).count() == 0
