@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import contamination, html_text, language, mixing, near_duplicates, quality, scoring, sharding, tokens
+from demandlake.llm import contamination, html_text, language, mixing, near_duplicates, prefix_bpe, quality, scoring, sharding, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +65,14 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A place for every document in one of 16 shards of near equal bytes."""
     shards = sharding.balanced_shards(_table(spark, sf_dir, "documents"), 16)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Checksums of every document's token ids and of the bytes that these ids decode to."""
+    found = prefix_bpe.decoded(prefix_bpe.encoded(_table(spark, sf_dir, "documents")))
+    return found.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )
