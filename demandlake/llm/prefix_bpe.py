@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -22,6 +21,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from demandlake.llm.text import WordCache
+from demandlake.sources.fs import BoundedMemo
+
 #: Splits a text into the pieces that are encoded by themselves: common English endings, letters, digits and other
 #: marks with at most one space before them, and white space.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -181,39 +183,23 @@ class EncodedText:
 
 
 class _Encoder:
-    """Encodes whole texts, each different word only once.
-
-    A match of ``SPLIT`` always starts at a space with a letter or mark on both sides, so that texts are cut there
-    first. Texts with a space beside other white space or at the end are split as a whole.
-    """
-
-    _RUN = re.compile(r"\s (?:\s|$)")
+    """Encodes whole texts, each different piece only once."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.words: dict[str, bytes] = {}
+        self._words = WordCache(self._split)
+        self._pieces: dict[str, bytes] = BoundedMemo(_CACHED_PIECES)
+
+    def _piece(self, piece: str) -> bytes:
+        found = self._pieces[piece] = array("I", self.vocabulary.encode(piece.encode())).tobytes()
+        return found
 
-    def _word(self, word: str) -> bytes:
-        pieces = SPLIT.findall(word)
-        for piece in pieces:
-            if piece not in self.words:
-                self.words[piece] = array("I", self.vocabulary.encode(piece.encode())).tobytes()
-        return b"".join(map(self.words.__getitem__, pieces))
+    def _split(self, text: str) -> bytes:
+        return b"".join([self._pieces.get(p) or self._piece(p) for p in SPLIT.findall(text)])
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if self._RUN.search(text):
-            words = SPLIT.findall(text)
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + w for w in rest]]
-        known = self.words
-        if len(known) > _CACHED_PIECES:
-            known.clear()
-        for w in words:
-            if w not in known:
-                known[w] = self._word(w)
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(self._words.parts(text))
 
 
 @cache

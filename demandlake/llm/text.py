@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,3 +50,37 @@ def number_rows(df: DataFrame, group: str, order: Sequence[str], name: str) -> D
         .withColumn(name, (F.col("_start") + F.col("_n")).cast("long"))
         .drop("_range", "_n", "_group", "_r", "_start")
     )
+
+
+class _NotApart(Exception):
+    """A word can't be told from the white space before it."""
+
+
+class WordCache(dict):
+    """What a tokenizer makes of each word with the space before it.
+
+    Byte-level tokenizers start anew at a space between two marks that are not white space. Texts are cut there, and
+    each different word is encoded once. Texts with a space before other white space or at their end are encoded
+    whole. ``limit`` bounds the words kept; beyond it, the cache starts anew.
+    """
+
+    def __init__(self, encode: Callable[[str], Any], limit: int = 1_000_000):
+        super().__init__()
+        self._encode = encode
+        self._limit = limit
+
+    def __missing__(self, word: str) -> Any:
+        if not word or word[0].isspace():
+            raise _NotApart
+        found = self[word] = self._encode(" " + word)
+        return found
+
+    def parts(self, text: str) -> list:
+        """The encodings of the parts of a text, in order."""
+        if len(self) > self._limit:
+            self.clear()
+        first, *rest = text.split(" ")
+        try:
+            return [self._encode(first), *map(self.__getitem__, rest)]
+        except _NotApart:
+            return [self._encode(text)]

@@ -12,7 +12,6 @@ leaves nothing behind.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -25,13 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandlake.sources.fs import join, new_run_folder
+from demandlake.llm.prefix_bpe import SPLIT
+from demandlake.llm.text import WordCache
+from demandlake.sources.fs import BoundedMemo, join, new_run_folder
 
 END_ID = 2
 SHARD_TOKENS = 1 << 20
 _LEVELS = 16
 _STEP = 512
-_CACHED_WORDS = 2_000_000
 
 SCHEMA = "part int, shard int, first long, n long, planes array<binary>, ones array<binary>, doc_ids array<bigint>, lengths array<bigint>"
 
@@ -47,93 +47,55 @@ def _byte_symbols() -> dict[int, str]:
 _BYTE_SYMBOLS = _byte_symbols()
 
 
-class CachedEncoder:
-    """Encodes texts as the tokenizer does, calling it once for each different word.
+class Encoder:
+    """Encodes texts as the tokenizer of a file does, but each different word only once.
 
-    The tokenizer treats a space and the word behind it by themselves, wherever they stand, except where
-    a space has white space before it and white space or nothing behind it. Texts with such a place go to
-    the tokenizer whole.
+    With ``special_tokens``, their names in a text stand for these tokens, as the tokenizer has it by default.
     """
 
-    _RUN = re.compile(r"\s (?:\s|$)")
-    _SPACE = re.compile(r"\s")
-    _APART = "\v"
+    #: Letters beyond these may count as such in one release of Unicode and not in another.
+    _LAST_KNOWN = "\u024f"
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_tokens: bool = True):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self._split = self.tokenizer.model.tokenize
-        self.words: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
-
-    def _simple(self, word: str) -> bytes | None:
-        """The ids of letters, with or without a space before and a mark behind them, and of two such words
-        around a line break; None for anything else. The tokenizer splits such a word at these places and
-        nowhere else, so the letters can go to its model directly."""
-        found = self.words.get(word)
-        if found is not None:
-            return found
-        letters = word[1:] if word[:1] == " " else word
-        if letters.isalpha():
-            symbols = word.replace(" ", _BYTE_SYMBOLS[32]) if word.isascii() else word.encode("utf-8").decode("latin-1").translate(_BYTE_SYMBOLS)
-            ids = self.words[word] = array("H", [t.id for t in self._split(symbols)]).tobytes()
-            return ids
-        if letters[-1:] in (",", ".") and letters[:-1].isalpha():
-            return self._simple(word[:-1]) + self._mark(letters[-1])
-        before, line_break, after = word.partition("\n")
-        if line_break:
-            parts = self._simple(before), self._simple(after)
-            return None if None in parts else parts[0] + self._mark("\n") + parts[1]
-        return None
-
-    @cache
-    def _mark(self, mark: str) -> bytes:
-        return self._ids(mark).tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one call, set apart by a control character that is a token by itself
-        between a word and a space."""
-        plain = []
-        for w in words:
-            found = self._simple(w)
-            if found is not None:
-                self.words[w] = found
-            elif (bare := w.removeprefix(" ")) and not self._SPACE.search(bare):
-                plain.append(w)
-        for at in range(0, len(plain), 10_000):
-            part = plain[at : at + 10_000]
-            ids = self._ids(self._APART + self._APART.join(part) + self._APART)
-            ends = np.flatnonzero(ids == self._ids(self._APART)[0]).tolist()
-            data = ids.tobytes()
-            self.words.update((w, data[2 * a + 2 : 2 * b]) for w, a, b in zip(part, ends[:-1], ends[1:], strict=True))
-        self.words.update((w, self._ids(w).tobytes()) for w in words if w not in self.words)
+        self.tokenizer.encode_special_tokens = not special_tokens
+        self._special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] if special_tokens else []
+        self._tokenize = self.tokenizer.model.tokenize
+        self._words = WordCache(self._encode)
+        self._pieces: dict[str, bytes] = BoundedMemo(1_000_000)
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2").tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():  # only a space has another symbol
+            symbols = piece.replace(" ", _BYTE_SYMBOLS[32])
+        else:
+            symbols = piece.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        found = self._pieces[piece] = array("H", [t.id for t in self._tokenize(symbols)]).tobytes()
+        return found
+
+    def _encode(self, text: str) -> bytes:
+        """The ids of a word or, where a text can't be cut into words, of all of it."""
+        if not text:
+            return b""
+        if len(text) > 100 or not text.isascii() and max(text) > self._LAST_KNOWN:
+            return self._ids(text)
+        return b"".join([self._pieces.get(p) or self._piece(p) for p in SPLIT.findall(text)])
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 16-bit numbers."""
-        if self._RUN.search(text):
-            return self._ids(text).tobytes()
-        first, *rest = text.split(" ")
-        words = [first, *[" " + w for w in rest]]
-        new = list({w for w in words if w not in self.words})
-        if len(self.words) + len(new) > _CACHED_WORDS:
-            self.words.clear()
-            new = list(set(words))
-        if new:
-            self._learn(new)
-        return b"".join(map(self.words.__getitem__, words))
-
+        if any(t in text for t in self._special):
+            return self._ids(text)
+        return b"".join(self._words.parts(text))
 
-_encoders: dict[str, CachedEncoder] = {}
 
-
-def _encoder(path: str) -> CachedEncoder:
-    if path not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _encoders[path] = CachedEncoder(path)
-    return _encoders[path]
+@cache
+def _encoder(path: str) -> Encoder:
+    return Encoder(path)
 
 
 @dataclass
@@ -152,7 +114,7 @@ class WaveletMatrix:
             packed = np.packbits(high, bitorder="little")
             planes.append(packed.tobytes())
             ones.append(cls._ones_before(packed))
-            ids = np.concatenate([ids[~high], ids[high]])
+            ids = np.concatenate([ids[np.flatnonzero(~high)], ids[np.flatnonzero(high)]])  # faster than by masks
         return cls(len(ids), planes, ones)
 
     @staticmethod
@@ -231,8 +193,8 @@ class WaveletMatrix:
             high = np.unpackbits(np.frombuffer(self.planes[level], "u1"), count=self.n, bitorder="little").view(bool)
             back = np.empty_like(out)
             zeros = self._zeros[level]
-            back[~high] = out[:zeros]
-            back[high] = out[zeros:] | np.uint16(1 << (_LEVELS - 1 - level))
+            back[np.flatnonzero(~high)] = out[:zeros]
+            back[np.flatnonzero(high)] = out[zeros:] | np.uint16(1 << (_LEVELS - 1 - level))
             out = back
         return out
 
@@ -270,8 +232,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str | None = None)
         if doc_ids:
             yield shard()
 
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("_order"))
-    ordered = rows.repartitionByRange("doc_id", "_order").sortWithinPartitions("doc_id", "_order").select("doc_id", "text")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     ordered.mapInArrow(shards, SCHEMA).write.option("compression", "zstd").option("parquet.block.size", 16 << 20).parquet(path)
 
 

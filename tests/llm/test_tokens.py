@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from demandlake.llm import tokens
-from demandlake.llm.tokens import END_ID, CachedEncoder, WaveletMatrix, count_token, read_token_documents, write_token_shards
+from demandlake.llm.tokens import END_ID, Encoder, WaveletMatrix, count_token, read_token_documents, write_token_shards
 
 SPACES = ["a  b", "a   b", "x \n y", "\n  q ", " lead", "trail ", "a  b", "it's  ", "a\n \nb", "a\vb \v c", "  ", "é\t w", "don't 've", " ", "a b\x1c c", "on.\nThe é.\n\nÉ,\nx. ", "\nx a\n y", "a.\n", "ab.,c d's.\ns", "1.\n2 ٣,"]
 
@@ -17,9 +18,12 @@ def tokenizer():
 
 
 def test_cached_encoding_equals_the_tokenizer(tokenizer, odd_texts):
-    encoder = CachedEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    for text in SPACES + [t for t in odd_texts if t is not None]:
-        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    rng = random.Random(4)
+    marks = ["a", "Thé", "it's", " ", " ", "  ", "\n", "\n\n", "\t", "\v", "\x1c", "\x85", "\xa0", ",", ".", "--", "12", "²", "٣", "日本", "<|endoftext|>"]
+    mixed = ["".join(rng.choice(marks) for _ in range(rng.randint(1, 12))) for _ in range(5000)]
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ["", "a\n\n\nb", " ", *SPACES, *mixed, *(t for t in odd_texts if t is not None)]:
+        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_wavelet_matrix_answers_like_the_plain_ids():
