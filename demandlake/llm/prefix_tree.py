@@ -21,10 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.llm.text import stored
+from demandlake.llm.text import small_side, stored
 
 _DIGEST = 16  # bytes that stand for a turn
-_BROADCAST_NODES = 1_000_000
 _OUT_ROWS = 10_000
 
 _COUNTS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
@@ -200,9 +199,7 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None)
 
     parts = peeled.where(~F.col("whole")).repartition(1).sortWithinPartitions(F.desc("depth"), "key", "part")
     joined = stored(parts.mapInArrow(_join_open, _SCHEMA), "conversation-tree-top")
-    parents = joined.select(F.col("key").alias("parent_key"), F.col("conv_id").alias("_parent"))
-    if joined.count() <= _BROADCAST_NODES:
-        parents = F.broadcast(parents)
+    parents = small_side(joined.select(F.col("key").alias("parent_key"), F.col("conv_id").alias("_parent")))
     return (
         peeled.where("whole")
         .unionByName(joined)

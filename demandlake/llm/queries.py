@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import contamination, html_text, language, mixing, near_duplicates, prefix_bpe, quality, scoring, sharding, tokens
+from demandlake.llm import contamination, html_text, language, mixing, near_duplicates, prefix_bpe, quality, scoring, sharding, token_alignment, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,8 @@ def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    return token_alignment.alignment_report(_table(spark, sf_dir, "documents"))

@@ -31,6 +31,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(table: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """A stored table, marked to be sent whole to all tasks of a join if it has at most ``limit`` rows."""
+    return F.broadcast(table) if table.count() <= limit else table
+
+
 def number_rows(df: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps, in ``order``.
 

@@ -67,6 +67,12 @@ class Encoder:
         self._words = WordCache(self._encode)
         self._pieces: dict[str, bytes] = BoundedMemo(1_000_000)
 
+    def token_bytes(self) -> list[bytes]:
+        """What each id stands for."""
+        back = {_BYTE_SYMBOLS.get(byte, chr(byte)): byte for byte in range(256)}
+        vocabulary = sorted(self.tokenizer.get_vocab().items(), key=lambda item: item[1])
+        return [bytes(back[c] for c in token) for token, _ in vocabulary]
+
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2").tobytes()
 
