@@ -22,7 +22,6 @@ import regex
 from pyspark.sql import DataFrame
 
 from demandlake.llm.text import WordCache
-from demandlake.sources.fs import BoundedMemo
 
 #: Splits a text into the pieces that are encoded by themselves: common English endings, letters, digits and other
 #: marks with at most one space before them, and white space.
@@ -188,9 +187,11 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self._words = WordCache(self._split)
-        self._pieces: dict[str, bytes] = BoundedMemo(_CACHED_PIECES)
+        self._pieces: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
+        if len(self._pieces) >= _CACHED_PIECES:
+            self._pieces.clear()
         found = self._pieces[piece] = array("I", self.vocabulary.encode(piece.encode())).tobytes()
         return found
 

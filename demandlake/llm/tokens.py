@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 
 from demandlake.llm.prefix_bpe import SPLIT
 from demandlake.llm.text import WordCache
-from demandlake.sources.fs import BoundedMemo, join, new_run_folder
+from demandlake.sources.fs import join, new_run_folder
 
 END_ID = 2
 SHARD_TOKENS = 1 << 20
 _LEVELS = 16
 _STEP = 512
+_CACHED_PIECES = 1_000_000
 
 SCHEMA = "part int, shard int, first long, n long, planes array<binary>, ones array<binary>, doc_ids array<bigint>, lengths array<bigint>"
 
@@ -65,7 +66,7 @@ class Encoder:
         self._special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] if special_tokens else []
         self._tokenize = self.tokenizer.model.tokenize
         self._words = WordCache(self._encode)
-        self._pieces: dict[str, bytes] = BoundedMemo(1_000_000)
+        self._pieces: dict[str, bytes] = {}
 
     def token_bytes(self) -> list[bytes]:
         """What each id stands for."""
@@ -77,6 +78,8 @@ class Encoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2").tobytes()
 
     def _piece(self, piece: str) -> bytes:
+        if len(self._pieces) >= _CACHED_PIECES:
+            self._pieces.clear()
         if piece.isascii() and piece.isprintable():  # only a space has another symbol
             symbols = piece.replace(" ", _BYTE_SYMBOLS[32])
         else:
