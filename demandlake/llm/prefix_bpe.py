@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from demandlake.llm.text import WordCache
+from demandlake.llm.text import Known, cut_at_spaces, join_parts, text_slices
 
 #: Splits a text into the pieces that are encoded by themselves: common English endings, letters, digits and other
 #: marks with at most one space before them, and white space.
@@ -30,7 +30,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: A match of ``SPLIT`` depends on no character further than this behind its end.
 _LOOKAHEAD = 3
 
-_CACHED_PIECES = 1_000_000
+_CACHED_WORDS = 1_500_000
 _CACHED_PAIRS = 4_000_000
 
 
@@ -182,25 +182,22 @@ class EncodedText:
 
 
 class _Encoder:
-    """Encodes whole texts, each different piece only once."""
+    """Encodes many texts at once, each different piece only once."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self._words = WordCache(self._split)
-        self._pieces: dict[str, bytes] = {}
+        self._words = Known(self._word, _CACHED_WORDS)
 
-    def _piece(self, piece: str) -> bytes:
-        if len(self._pieces) >= _CACHED_PIECES:
-            self._pieces.clear()
-        found = self._pieces[piece] = array("I", self.vocabulary.encode(piece.encode())).tobytes()
-        return found
+    def _word(self, word: str) -> bytes:
+        pieces = SPLIT.findall(word)
+        if len(pieces) != 1:
+            return b"".join(map(self._words.__getitem__, pieces))
+        return array("I", self.vocabulary.encode(word.encode())).tobytes()
 
-    def _split(self, text: str) -> bytes:
-        return b"".join([self._pieces.get(p) or self._piece(p) for p in SPLIT.findall(text)])
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        return b"".join(self._words.parts(text))
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts behind each other, and where those of each text end."""
+        parts, places, ends = cut_at_spaces(texts)
+        return join_parts(list(map(self._words.__getitem__, parts)), places, ends, "<u4")
 
 
 @cache
@@ -221,9 +218,11 @@ def encoded(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(_vocabulary_path(vocabulary)).encode
-        for batch in batches:
-            ids = pa.array([encode(text.as_py() or "") for text in batch.column("text")], pa.binary())
+        encoder = _encoder(_vocabulary_path(vocabulary))
+        for batch in text_slices(batches):
+            found, ends = encoder.encode_all(batch.column("text"))
+            offsets = pa.py_buffer(np.append(0, 4 * ends).astype("i4"))
+            ids = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, offsets, pa.py_buffer(found)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")

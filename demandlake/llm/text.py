@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,35 +60,64 @@ def number_rows(df: DataFrame, group: str, order: Sequence[str], name: str) -> D
     )
 
 
-class _NotApart(Exception):
-    """A word can't be told from the white space before it."""
+#: White space, and the nothing between two spaces.
+_BLANK = {"", *(chr(c) for c in range(0x3001) if chr(c).isspace())}
 
 
-class WordCache(dict):
-    """What a tokenizer makes of each word with the space before it.
+def cut_at_spaces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The parts of texts that byte-level tokenizers encode by themselves, each different one only once.
 
-    Byte-level tokenizers start anew at a space between two marks that are not white space. Texts are cut there, and
-    each different word is encoded once. Texts with a space before other white space or at their end are encoded
-    whole. ``limit`` bounds the words kept; beyond it, the cache starts anew.
+    Such tokenizers start anew at a space between two marks that are not white space. A text with a space before
+    other white space or at its end is one part. Returns the different parts, the number of the part at every place,
+    and where the places of each text end. NULL is an empty text.
     """
-
-    def __init__(self, encode: Callable[[str], Any], limit: int = 1_000_000):
+    split = pc.split_pattern(texts.fill_null(""), " ")
+    coded = split.flatten().dictionary_encode()
+    words, places = pc.binary_join_element_wise("", coded.dictionary, " ").to_pylist(), coded.indices.to_numpy()
+    first, ends = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py(), split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
+    blank = np.array([w[1:2] in _BLANK for w in words], "i8")[places]
+    blank[first] = 0
+    whole = np.add.reduceat(blank, first) > 0 if len(first) else first > 0
+    starts = [texts[i].as_py() if w else words[p][1:] for i, (w, p) in enumerate(zip(whole.tolist(), places[first].tolist()))]
+    places = places.copy()
+    places[first] = len(words) + np.arange(len(first))
+    kept = ~np.repeat(whole, ends - first)
+    kept[first] = True
+    return words + starts, places[kept], np.append(0, np.cumsum(kept))[ends]
+
+
+def join_parts(parts: list[bytes], places: np.ndarray, ends: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of type ``kind`` in ``parts``, put together as :func:`cut_at_spaces` took them apart, and where
+    those of each text end."""
+    numbers = np.frombuffer(b"".join(parts), kind)
+    sizes = np.fromiter(map(len, parts), "i4", len(parts)) // np.dtype(kind).itemsize
+    starts, sizes = (np.cumsum(sizes, dtype="i4") - sizes)[places], sizes[places]
+    stops = np.cumsum(sizes, dtype="i4")
+    found = numbers[np.repeat(starts - stops + sizes, sizes) + np.arange(stops[-1] if len(stops) else 0, dtype="i4")]
+    return found, np.append(0, stops)[ends]
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, in slices whose ``text`` has about ``size`` bytes, or more in a single row."""
+    for batch in batches:
+        lengths = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+        slice_ = np.cumsum(lengths, dtype="i8") // size
+        cuts = [0, *(np.flatnonzero(np.diff(slice_)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+class Known(dict):
+    """Results of a function by argument. Once there are ``limit``, it starts anew; those of long texts aren't kept."""
+
+    def __init__(self, function: Callable[[str], Any], limit: int):
         super().__init__()
-        self._encode = encode
+        self._function = function
         self._limit = limit
 
-    def __missing__(self, word: str) -> Any:
-        if not word or word[0].isspace():
-            raise _NotApart
-        found = self[word] = self._encode(" " + word)
+    def __missing__(self, argument: str) -> Any:
+        found = self._function(argument)
+        if len(argument) <= 100:
+            if len(self) >= self._limit:
+                self.clear()
+            self[argument] = found
         return found
-
-    def parts(self, text: str) -> list:
-        """The encodings of the parts of a text, in order."""
-        if len(self) > self._limit:
-            self.clear()
-        first, *rest = text.split(" ")
-        try:
-            return [self._encode(first), *map(self.__getitem__, rest)]
-        except _NotApart:
-            return [self._encode(text)]

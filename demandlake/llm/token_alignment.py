@@ -16,14 +16,15 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.llm.text import WordCache, small_side, stored
+from demandlake.llm.text import Known, cut_at_spaces, join_parts, small_side, stored, text_slices
 from demandlake.llm.tokens import Encoder
 
 PIECE = 1 << 16  # ends in a piece
-_HELD_TOKENS = 1 << 21  # of A, aligned at once
+_HELD_BYTES = 4 << 20  # of texts aligned at once
 _B_BITS = 32
 
 
@@ -82,11 +83,11 @@ class _Tokenizers:
     def __init__(self, byte_level: str, pieces: str):
         from sentencepiece import SentencePieceProcessor
 
-        self._a, self._b = Encoder(byte_level, special_tokens=False), SentencePieceProcessor(model_file=pieces)
+        self._a, self._b = Encoder(byte_level, special_tokens=False, cached_words=300_000), SentencePieceProcessor(model_file=pieces)
         self.a_tokens = self._a.token_bytes()
         names = map(self._b.id_to_piece, range(self._b.get_piece_size()))
         self.b_tokens = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(names)]
-        self._words = WordCache(self._encode)
+        self._words = Known(self._encode, 700_000)
 
     def _encode(self, text: str) -> tuple[bytes, bytes] | None:
         """The ids of a text that starts with a space, as 16-bit numbers; None if they don't stand for its bytes."""
@@ -97,15 +98,15 @@ class _Tokenizers:
         same = b"".join([self.b_tokens[i] for i in b.tolist()]) == data == b"".join([self.a_tokens[i] for i in np.frombuffer(a, "<u2").tolist()])
         return (a, b.tobytes()) if same else None
 
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        if not text:
-            return b"", b""
-        # A run of spaces may be one piece that a word would take the last space from.
-        parts = [self._encode(" " + text)] if "  " in text or text[0] == " " else self._words.parts(" " + text)
-        if None in parts:
-            return b"", b""
-        a, b = zip(*parts)
-        return b"".join(a), b"".join(b)
+    def encode_all(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Of both tokenizers, the ids of the texts behind each other and where those of each text end."""
+        spaced = pc.if_else(pc.equal(texts.fill_null(""), ""), "", pc.binary_join_element_wise("", texts, " "))
+        words, places, ends = cut_at_spaces(spaced)  # pieces hold spaces only at their start, so B can be cut there too
+        parts = [self._words[w] for w in words]
+        wrong = np.append(0, np.cumsum(np.array([p is None for p in parts])[places]))[np.append(0, ends)]
+        places[np.repeat(np.diff(wrong) > 0, np.diff(ends, prepend=0))] = len(parts)
+        kinds = zip(*(p or (b"", b"") for p in [*parts, None]))
+        return [join_parts(list(kind), places, ends, "<u2") for kind in kinds]
 
 
 @cache
@@ -153,35 +154,25 @@ def aligned(docs: DataFrame, byte_level: str | None = None, pieces: str | None =
         a_sizes, b_sizes = (np.array(list(map(len, t))) for t in (both.a_tokens, both.b_tokens))
         notation = _Notation(max(len(a_sizes), len(b_sizes)))
 
-        def rows(doc_ids: list, encoded: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-            a, b = (np.frombuffer(b"".join(ids), "<u2").astype("i4") for ids in zip(*encoded))
-            n_a, n_b = (np.array([len(ids) // 2 for ids in kind]) for kind in zip(*encoded))
+        for batch in text_slices(batches, _HELD_BYTES):
+            (a, a_ends), (b, b_ends) = both.encode_all(batch.column("text"))
+            a, b = a.astype("i4"), b.astype("i4")
+            n_a, n_b = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
             if len(a):
                 found = align(np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b]))
             else:
                 found = Alignment(*[np.zeros(0, "i8")] * 4)
-            groups = np.append(0, found.a_groups + 1)[np.append(0, np.cumsum(n_a))]
+            groups = np.append(0, found.a_groups + 1)[np.append(0, a_ends)]
             text = np.repeat(np.arange(len(n_a)), n_a)[found.a]
-            order = np.lexsort((b[found.b], a[found.a], text)) if len(a) else found.a
-            keys = np.stack([text, a[found.a], b[found.b]])[:, order]
-            first = np.flatnonzero(np.append(True, (np.diff(keys) != 0).any(0))) if len(a) else found.a
-            offsets = np.searchsorted(keys[0][first], np.arange(len(n_a) + 1)).astype("i4")
-            pairs, times = keys[1][first].astype("i8") << _B_BITS | keys[2][first], np.diff(np.append(first, len(order))).astype("i4")
-            columns = [pa.array(doc_ids, pa.int64()), n_a, n_b, np.diff(groups), notation.write(a, b, found, np.cumsum(n_a + n_b))]
-            lists = [pa.ListArray.from_arrays(offsets, values) for values in (pairs, times)]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns] + lists, names=["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"])
-
-        for batch in batches:
-            doc_ids, encoded, held = [], [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                doc_ids.append(doc_id)
-                encoded.append(both.encode(text.as_py()))
-                held += len(encoded[-1][0]) // 2
-                if held >= _HELD_TOKENS:
-                    yield rows(doc_ids, encoded)
-                    doc_ids, encoded, held = [], [], 0
-            if doc_ids:
-                yield rows(doc_ids, encoded)
+            pairs = a[found.a].astype("i8") << _B_BITS | b[found.b]
+            order = np.lexsort((pairs, text))
+            text, pairs = text[order], pairs[order]
+            first = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(pairs, prepend=-1) != 0))
+            offsets = np.searchsorted(text[first], np.arange(len(n_a) + 1)).astype("i4")
+            times = np.diff(first, append=len(order)).astype("i4")
+            columns = [batch.column("doc_id"), n_a.astype("i8"), n_b.astype("i8"), np.diff(groups), notation.write(a, b, found, a_ends + b_ends)]
+            lists = [pa.ListArray.from_arrays(offsets, values) for values in (pairs[first], times)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns] + lists, names=["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"])
 
     return docs.select("doc_id", "text").mapInArrow(run, _SCHEMA)
 

@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlake.llm.prefix_bpe import SPLIT
-from demandlake.llm.text import WordCache
+from demandlake.llm.text import Known, cut_at_spaces, join_parts, text_slices
 from demandlake.sources.fs import join, new_run_folder
 
 END_ID = 2
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 18
 _LEVELS = 16
 _STEP = 512
-_CACHED_PIECES = 1_000_000
+_SHORT = 100
 
 SCHEMA = "part int, shard int, first long, n long, planes array<binary>, ones array<binary>, doc_ids array<bigint>, lengths array<bigint>"
 
@@ -57,7 +57,7 @@ class Encoder:
     #: Letters beyond these may count as such in one release of Unicode and not in another.
     _LAST_KNOWN = "\u024f"
 
-    def __init__(self, path: str, special_tokens: bool = True):
+    def __init__(self, path: str, special_tokens: bool = True, cached_words: int = 2_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -65,8 +65,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = not special_tokens
         self._special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] if special_tokens else []
         self._tokenize = self.tokenizer.model.tokenize
-        self._words = WordCache(self._encode)
-        self._pieces: dict[str, bytes] = {}
+        self._words = Known(self.encode, cached_words)
 
     def token_bytes(self) -> list[bytes]:
         """What each id stands for."""
@@ -77,29 +76,31 @@ class Encoder:
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2").tobytes()
 
-    def _piece(self, piece: str) -> bytes:
-        if len(self._pieces) >= _CACHED_PIECES:
-            self._pieces.clear()
-        if piece.isascii() and piece.isprintable():  # only a space has another symbol
-            symbols = piece.replace(" ", _BYTE_SYMBOLS[32])
-        else:
-            symbols = piece.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-        found = self._pieces[piece] = array("H", [t.id for t in self._tokenize(symbols)]).tobytes()
-        return found
-
-    def _encode(self, text: str) -> bytes:
-        """The ids of a word or, where a text can't be cut into words, of all of it."""
-        if not text:
-            return b""
-        if len(text) > 100 or not text.isascii() and max(text) > self._LAST_KNOWN:
-            return self._ids(text)
-        return b"".join([self._pieces.get(p) or self._piece(p) for p in SPLIT.findall(text)])
-
     def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 16-bit numbers."""
-        if any(t in text for t in self._special):
+        """The ids of one text as little-endian unsigned 16-bit numbers.
+
+        Letters with or without a space before them go to the tokenizer's model directly, other short texts in the
+        pieces that the tokenizer splits them into.
+        """
+        plain = text.isascii()
+        if len(text) > _SHORT or not plain and max(text) > self._LAST_KNOWN:
             return self._ids(text)
-        return b"".join(self._words.parts(text))
+        if not text.removeprefix(" ").isalpha():
+            if any(t in text for t in self._special):
+                return self._ids(text)
+            pieces = SPLIT.findall(text)
+            if len(pieces) != 1:
+                return b"".join(map(self._words.__getitem__, pieces))
+        if plain and text.isprintable():  # only a space has another symbol
+            symbols = text.replace(" ", _BYTE_SYMBOLS[32])
+        else:
+            symbols = text.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        return array("H", [t.id for t in self._tokenize(symbols)]).tobytes()
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many texts behind each other, and where those of each text end."""
+        parts, places, ends = cut_at_spaces(texts)
+        return join_parts(list(map(self._words.__getitem__, parts)), places, ends, "<u2")
 
 
 @cache
@@ -218,22 +219,23 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str | None = None)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-        end = np.array([END_ID], "<u2").tobytes()
         part, number, first = TaskContext.get().partitionId(), 0, 0
         ids, doc_ids, lengths, held = [], [], [], 0
 
         def shard() -> pa.RecordBatch:
-            matrix = WaveletMatrix.build(np.frombuffer(b"".join(ids), "<u2"))
+            matrix = WaveletMatrix.build(np.concatenate(ids))
             values = [part, number, first, matrix.n, matrix.planes, matrix.ones, doc_ids, lengths]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _ARROW.types)], schema=_ARROW)
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                found = encoder.encode(text.as_py() or "") + end
-                ids.append(found)
+        for batch in text_slices(batches):
+            found, ends = encoder.encode_all(batch.column("text"))
+            found, ends = np.insert(found, ends, END_ID), ends + np.arange(1, len(ends) + 1)
+            start = 0
+            for doc_id, stop in zip(batch.column("doc_id").to_pylist(), ends.tolist()):
+                ids.append(found[start:stop])
                 doc_ids.append(doc_id)
-                lengths.append(len(found) // 2)
-                held += lengths[-1]
+                lengths.append(stop - start)
+                held, start = held + stop - start, stop
                 if held >= SHARD_TOKENS:
                     yield shard()
                     number, first, held = number + 1, first + held, 0

@@ -70,7 +70,7 @@ def test_an_edit_encodes_only_what_lies_near(vocabulary, monkeypatch):
 
 
 def test_every_row_keeps_its_text(make_docs, odd_texts, library, monkeypatch):
-    monkeypatch.setattr(prefix_bpe, "_CACHED_PIECES", 50)
+    monkeypatch.setattr(prefix_bpe, "_CACHED_WORDS", 50)
     texts = [*odd_texts, "a  b", "trail ", "x \n y", "a\n\n\nb", "<|endoftext|>"]
     docs = make_docs(texts + texts[:3], ids=[None, *range(1, len(texts)), 1, 1, 2])
     wanted = sorted((str(r.doc_id), np.array(library.encode_ordinary(r.text or ""), "<u4").tobytes(), (r.text or "").encode()) for r in docs.collect())

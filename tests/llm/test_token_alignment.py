@@ -70,7 +70,7 @@ def by_hand(a, b):
 
 
 def test_report_equals_a_byte_by_byte_alignment(make_docs, odd_texts, plain, monkeypatch):
-    monkeypatch.setattr(token_alignment, "_HELD_TOKENS", 300)
+    monkeypatch.setattr(token_alignment, "_HELD_BYTES", 300)
     rng = random.Random(2)
     parts = ["an", "the", "ü", " ", " ", "  ", "\n", ".", "日本", "12", "<|endoftext|>", "</s>", "\t"]
     texts = [t for t in odd_texts if t is None or len(t) < 5000] + ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(150)]

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -22,8 +23,10 @@ def test_cached_encoding_equals_the_tokenizer(tokenizer, odd_texts):
     marks = ["a", "Thé", "it's", " ", " ", "  ", "\n", "\n\n", "\t", "\v", "\x1c", "\x85", "\xa0", ",", ".", "--", "12", "²", "٣", "日本", "<|endoftext|>"]
     mixed = ["".join(rng.choice(marks) for _ in range(rng.randint(1, 12))) for _ in range(5000)]
     encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    for text in ["", "a\n\n\nb", " ", *SPACES, *mixed, *(t for t in odd_texts if t is not None)]:
-        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    texts = ["", "a\n\n\nb", " ", *SPACES, *mixed, *odd_texts]
+    found, ends = encoder.encode_all(pa.array(texts, pa.string()))
+    for text, start, end in zip(texts, [0, *ends], ends):
+        assert found[start:end].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
 def test_wavelet_matrix_answers_like_the_plain_ids():
