@@ -57,7 +57,7 @@ class Encoder:
     #: Letters beyond these may count as such in one release of Unicode and not in another.
     _LAST_KNOWN = "\u024f"
 
-    def __init__(self, path: str, special_tokens: bool = True, cached_words: int = 2_000_000):
+    def __init__(self, path: str, special_tokens: bool = True, cached_words: int = 1_500_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
