@@ -33,7 +33,9 @@ RENAMES: dict[str, str] = {
 # Source table names inside a raw data folder.
 TRIPS_TABLE = "taxi_trips"
 LEGACY_TRIPS_TABLE = "taxi_trips_legacy"
+PRIOR_TRIPS_TABLE = "taxi_trips_prior_year"
 ZONES_TABLE = "taxi_zones"
+CALENDAR_TABLE = "day_calendar"
 REQUESTS_TABLE = "refresh_requests"
 TRIP_TABLES: tuple[str, ...] = (TRIPS_TABLE, LEGACY_TRIPS_TABLE)
 
@@ -72,6 +74,12 @@ RAW_SCHEMA = _schema(
     ]
 )
 
+# What a trip is charged; a refund repeats its trip with all of these negated.
+CHARGES: tuple[str, ...] = (
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+    "congestion_surcharge", "airport_fee", "cbd_congestion_fee",
+)
+
 # Clean trip table: 19 columns in this order; partitioned by pickup_year_month on disk.
 CLEAN_SCHEMA = _schema(
     [

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from demandlake import config
-from demandlake.jobs import refresh
+from demandlake.jobs import compact, refresh, summaries
+from demandlake.operators.refunds import net_of_refunds
 from demandlake.plans import report
+from demandlake.plans.silver import clean, clean_trips_of
 from demandlake.sources import fs
-from demandlake.sources.lake import Lakehouse, read_gold, read_quarantine
+from demandlake.sources.lake import Lakehouse, read_gold, read_quarantine, write_counted
 from demandlake.sources.landing import land_months as land
 from demandlake.sources.trips import TripTables
 from demandlake.sources.zones import read_zone_lookup
@@ -39,6 +41,11 @@ def month_states_frame(spark: SparkSession, states: Sequence[refresh.MonthState]
     return spark.createDataFrame(rows, "month string, action string, raw_count bigint, clean_count bigint")
 
 
+def compacted_frame(spark: SparkSession, months: Sequence[compact.CompactedMonth]) -> DataFrame:
+    rows = [(m.month, m.trip_count, m.files_before, m.files_after) for m in months]
+    return spark.createDataFrame(rows, "pickup_year_month string, trip_count bigint, files_before bigint, files_after bigint")
+
+
 def land_months(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
     """Land the requested months and the lookup; one row per listed month: position, action, rows."""
     inputs = refresh.RawInputs.in_folder(data_dir)
@@ -77,6 +84,24 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, months: Sequence[str]
     return out.select(*config.RAW_SCHEMA.fieldNames(), "failed_rules")
 
 
+def net_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips of all months and tables without those refunded later; refunds of no known trip are written to a
+    table for review."""
+    lake = new_lake(spark, "net")
+    tables = TripTables(tuple(fs.join(data_dir, f"{t}.parquet") for t in (*config.TRIP_TABLES, config.PRIOR_TRIPS_TABLE)))
+    raw = tables.read(spark, sorted(tables.all_months(spark)), check=False)
+    write_counted(net_of_refunds(raw, config.CHARGES, "total_amount"), lake.net_path, ["is_refund"])
+    return clean(spark.read.schema(config.RAW_SCHEMA).parquet(lake.net_path))
+
+
+def fare_quartiles_by_month_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare quartiles per zone for every span of consecutive months, from stored monthly summaries."""
+    path = fs.join(new_lake(spark, "fares").root, "fare_summaries")
+    summaries.write_fare_summaries(clean_trips_of(spark, data_dir), path)
+    months = config.DEFAULT_MONTHS
+    return summaries.fare_quartiles(spark, path, [(first, last) for i, first in enumerate(months) for last in months[i:]])
+
+
 def built_lake(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> Lakehouse:
     """A new lake with the clean and aggregate tables of the requested months."""
     inputs, lake = refresh.RawInputs.in_folder(data_dir), new_lake(spark, "report")

@@ -51,7 +51,12 @@ def build_demand_shift_by_zone(clean: DataFrame, zones: DataFrame) -> DataFrame:
     pre-combined rows, so a zone holding a third of all trips costs one row per task; the lookup join
     happens after aggregation, on at most one row per zone, against a size-checked broadcast.
     """
-    shift = compare.period_shift(build_daily_zone_counts(clean), ["pickup_zone_id"])
+    return demand_shift_of_days(build_daily_zone_counts(clean), zones)
+
+
+def demand_shift_of_days(daily: DataFrame, zones: DataFrame) -> DataFrame:
+    """The same from the trips per zone and day, as :func:`build_daily_zone_counts` gives them."""
+    shift = compare.period_shift(daily, ["pickup_zone_id"])
     enriched = attach_lookup(
         shift, zones, "pickup_zone_id", "LocationID", {"Borough": "borough", "Zone": "zone_name"}
     )

@@ -62,6 +62,11 @@ class Lakehouse:
     def quarantine_path(self) -> str:
         return fs.join(self.root, "silver", config.QUARANTINE_TABLE)
 
+    @property
+    def net_path(self) -> str:
+        """Raw trips without the refunded ones, and the refunds that cancel no trip, apart."""
+        return fs.join(self.root, "silver", "net_trips")
+
     def gold_path(self, table: str) -> str:
         return fs.join(self.root, "gold", table)
 

@@ -90,6 +90,7 @@ def land_months(
     lake: Lakehouse,
     months: Sequence[str] | None = None,
     count_present: bool = True,
+    again: bool = False,
 ) -> list[LandedMonth]:
     """Land the lookup, then each listed month (repeats included), reported in request order.
 
@@ -97,11 +98,12 @@ def land_months(
     table holding many months is read once. A month with no source file fails the job; the copies of the
     months listed before it are made first and stay in place. With ``count_present=False`` the months
     already landed are reported without reading their row counts (saving a job when only landing matters).
+    ``again`` lands all listed months anew, whether or not they are there.
     """
     listed = resolve_months(months)
     land_zone_lookup(spark, zones_path, lake)
     landing = lake.landing
-    complete = {m for m in dict.fromkeys(listed) if landing.is_landed(spark, m)}
+    complete = {m for m in dict.fromkeys(listed) if not again and landing.is_landed(spark, m)}
     to_copy = [m for m in dict.fromkeys(listed) if m not in complete]
     owners = _owners(spark, trips, to_copy) if to_copy else {}
     missing = next((m for m in listed if m not in complete and m not in owners), None)
@@ -117,6 +119,9 @@ def land_months(
         for counts in pool.map(lambda item: _copy_months(spark, *item[0], item[1], lake), by_part.items()):
             for m, rows in counts.items():
                 copied[m] += rows
+    for m in to_copy if again else ():  # fewer layouts may hold the month now than when it landed before
+        for stale in landing.month_paths(spark, m)[len(owners[m]) :]:
+            spark.read.format(lake.format).load(stale).limit(0).write.mode("overwrite").format(lake.format).save(stale)
     for m in to_copy:  # only now is every table's part of the month in place
         fs.touch(spark, fs.join(landing.month_path(m), LANDED_MARKER))
         logger.info("landed %s: %d rows", m, copied[m])

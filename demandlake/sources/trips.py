@@ -39,14 +39,14 @@ def resolve_months(months: Sequence[str] | None) -> list[str]:
     return [str(m) for m in months]
 
 
-def _with_multiplicity(df: DataFrame, counts: Counter) -> DataFrame:
-    """Repeat each row as many times as its ``source_month`` was requested (only when a month repeats)."""
+def with_multiplicity(df: DataFrame, counts: Counter, month_column: str = "source_month") -> DataFrame:
+    """Repeat each row as many times as its month was requested (only when a month repeats)."""
     if all(n == 1 for n in counts.values()):
         return df
     pairs = []
     for month, n in sorted(counts.items()):
         pairs += [F.lit(month), F.lit(n)]
-    copies = F.coalesce(F.element_at(F.create_map(*pairs), F.col("source_month")), F.lit(1))
+    copies = F.coalesce(F.element_at(F.create_map(*pairs), F.col(month_column)), F.lit(1))
     return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).drop("_copy")
 
 
@@ -102,7 +102,7 @@ class TripTables:
             conform(self._read(spark, p).where(F.col("source_month").isin(wanted)), config.RAW_SCHEMA, config.RENAMES)
             for p in self.paths
         ]
-        return _with_multiplicity(union_all(frames), counts)
+        return with_multiplicity(union_all(frames), counts)
 
 
 #: The month at the end of a monthly file's name, before its extension.
@@ -156,7 +156,7 @@ class MonthFiles:
         if check:
             _require(set(counts), self.months_present(spark, months))
         frames = [conform(part.rows(spark, months), config.RAW_SCHEMA, config.RENAMES) for part in self.layouts(spark, months)]
-        return _with_multiplicity(union_all(frames), counts)
+        return with_multiplicity(union_all(frames), counts)
 
 
 # Written into a landed month's folder once the job that copied it has committed.
