@@ -41,12 +41,12 @@ MIN_STOP_SHARE = 0.12
 MIN_OUTSIDE_CHARS = 200
 
 #: Elements whose text is never shown, or is only a control.
-_HIDDEN = frozenset("head script style noscript template iframe object svg math select textarea button option datalist canvas audio video".split())
+_HIDDEN = frozenset("head script style noscript template iframe object svg annotation select textarea button option datalist canvas audio video".split())
 _RAW = frozenset("script style textarea title noscript iframe".split())
 _BOILERPLATE = frozenset("nav header footer aside form menu dialog".split())
 _CONTENT = frozenset("article main".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark math meter mfrac mi mn mo mover mroot mrow ms mspace msqrt msub msubsup msup mtext munder munderover q rp rt ruby s samp semantics small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in an element's class, id or role that mark page furniture, and those that mark the main text.
 _FURNITURE_NAMES = frozenset(
@@ -54,6 +54,10 @@ _FURNITURE_NAMES = frozenset(
     modal nav navbar navigation newsletter notice notices notification pagination popup promo promoted related replies share sharing sidebar
     social sponsor sponsored subscribe toolbar widget complementary contentinfo search""".split()
 )
+#: Of these, the names of adverts, which may also stand inside a paragraph.
+_ADVERT_NAMES = frozenset("ad ads advert advertisement advertising banner promo promoted sponsor sponsored".split())
+#: What names such as "related-posts" list; "related-work" is a part of the text.
+_LISTED_NAMES = frozenset("articles content items links news pages posts products stories topics videos".split())
 #: First words of names such as "no-sidebar", which tell of the layout around an element's text.
 _LAYOUT_NAMES = frozenset("has no not with without".split())
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
@@ -81,11 +85,15 @@ class Block:
 
 
 def _is_named_furniture(tag: str, attributes: str) -> bool:
-    if tag in ("html", "body") or tag in _CONTENT or not attributes:
+    """Whether an element's class, id or role says so; headings are named after what they say."""
+    if tag in ("html", "body") or tag in _CONTENT or tag in _HEADINGS or not attributes:
         return False
+    wanted = _ADVERT_NAMES if tag in _INLINE else _FURNITURE_NAMES
     for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).split():
         words = [w.lower() for w in _WORD_PARTS.findall(name)]
-        if words and words[0] not in _LAYOUT_NAMES and not _FURNITURE_NAMES.isdisjoint(words):
+        if words[:1] == ["related"] and len(words) > 1 and _LISTED_NAMES.isdisjoint(words):
+            continue
+        if words and words[0] not in _LAYOUT_NAMES and not wanted.isdisjoint(words):
             return True
     return False
 
@@ -144,11 +152,12 @@ def page_blocks(page: str) -> list[Block]:
         if tag in ("p", "li") and open_tags and open_tags[-1][0] == tag:
             open_tags.pop()
             _, hidden, marked, named, content, wrapped = open_tags[-1] if open_tags else nothing
-        hidden = hidden or tag in _HIDDEN
+        advert = tag in _INLINE and _is_named_furniture(tag, token[3])
+        hidden = hidden or tag in _HIDDEN or advert
         marked = marked or (tag in _BOILERPLATE and not (tag == "header" and content))
         if tag in _CONTENT and not content:
             content, wrapped, named = True, named, False
-        elif not (tag == "header" and content):
+        elif not advert and not (tag == "header" and content):
             named = named or _is_named_furniture(tag, token[3])
         open_tags.append((tag, hidden, marked, named, content, wrapped))
         if tag in _RAW:
@@ -217,6 +226,10 @@ def _kept(blocks: list[Block], stop_words: frozenset[str]) -> list[bool]:
     decided neighbour is, or if the page has no other main text; then short ones follow the closest block."""
     has_content = any(b.content and not b.furniture and not _is_linked(b) for b in blocks)
     labels = [_decide(b, has_content, stop_words) for b in blocks]
+    links = [False, *map(_is_linked, blocks), False]
+    for i, b in enumerate(blocks):
+        if b.content and not b.furniture and links[i : i + 3] == [False, True, False]:
+            labels[i] = None  # a single linked paragraph of a text is no list of links
     inside = [i for i, b in enumerate(blocks) if b.content and not b.furniture]
     near = _neighbours([labels[i] for i in inside])
     settled = {i: not n or any(labels[inside[k]] for k in n) for i, n in zip(inside, near) if labels[i] is None}

@@ -29,6 +29,10 @@ TRAIN_BYTES = 64
 LEARNING_RATE = 0.02
 
 
+#: Least pooled probability of a text's language for the text to be kept.
+LEAST_SCORE = 0.35
+
+
 @dataclass
 class Direction:
     """One reading direction. Per step: gate z = s(W[byte] + h U), proposal c = t(V[byte] + h R) and
@@ -226,6 +230,11 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts whose language cannot be told: those that are NULL or have no letter."""
+    """``docs`` without the texts whose language cannot be told: those that are NULL or have no letter, and those for
+    which no language reaches ``LEAST_SCORE``. Without any known ``lang``, all texts with letters stay."""
     model = train_on(docs.where(~is_held_out(F.col("doc_id"), 0)))
-    return identified(docs, model).where(F.col("lang_pred") != UNKNOWN).drop("lang_pred", "score")
+    if model is None:
+        return docs.where(has_letter(F.col("text")))
+    apart = docs.toDF(*(c if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)))  # no name can clash
+    told = identified(apart, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    return told.select(*apart.columns).toDF(*docs.columns)

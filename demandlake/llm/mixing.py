@@ -66,15 +66,17 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
 def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, total: float = 1.0, seed: int = 7) -> DataFrame:
     """``docs`` with every row repeated by its Poisson count, in random order.
 
-    All columns are kept; ``copy`` (from 0), ``rate`` and ``draw_key`` are added. Rows are dealt to
+    All columns are kept; ``copy`` (from 0), ``rate`` and ``draw_key`` are added, but for those whose names ``docs``
+    has already. Rows are dealt to
     partitions by a hash of document and copy and sorted by it there, which is a global shuffle. A NULL
     source is a source like any other, a NULL text counts as one character. Rows that agree in ``doc_id``
     and text share their draw, so repeated rows get equal counts. No rows, or no weight, give no rows.
     """
-    rates = stored(repetition_rates(docs, weights, total), "rates").withColumnRenamed("source", "_source")
+    rates = stored(repetition_rates(docs, weights, total), "rates").toDF("_source", "_rate")
     marked = docs.withColumn("_draw", F.xxhash64("doc_id", "text"))
     known = marked.join(rates, marked["source"].eqNullSafe(rates["_source"])).drop("_source")
-    copies = poisson_quantile(F.col("rate"), uniform(seed, F.col("_draw")))
-    each = known.withColumn("_copies", copies).where("_copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-    keyed = each.withColumn("draw_key", F.xxhash64(F.lit(seed + 1), "_draw", "copy")).drop("_draw", "_copies")
-    return keyed.repartition("draw_key").sortWithinPartitions("draw_key")
+    copies = poisson_quantile(F.col("_rate"), uniform(seed, F.col("_draw")))
+    each = known.withColumn("_copies", copies).where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+    keyed = each.withColumn("_draw_key", F.xxhash64(F.lit(seed + 1), "_draw", "_copy"))
+    added = [F.col(f"_{c}").alias(c) for c in ("rate", "copy", "draw_key") if c not in docs.columns]
+    return keyed.repartition("_draw_key").sortWithinPartitions("_draw_key").select(*docs.columns, *added)

@@ -57,3 +57,16 @@ def test_broken_and_empty_pages(spark):
     rows = [(r.page_id, r.text, r.n_chars) for r in page_texts(frame).collect()]
     assert rows == [(1, "", 0), (1, "", 0), (2, "Cut of", 6), (3, "a", 1), (4, "", 0), (5, "1 < 2 & 3", 9), (6, ("é " * 50_000).strip(), 99_999)]
     assert page_texts(frame.limit(0)).count() == 0
+
+
+def test_parts_of_an_article_stay_and_adverts_inside_a_paragraph_go():
+    running = "This is the text of an article that is long enough to be told from the menus and the notices of the page."
+    parts = [
+        f'<p>{running} <span class="ad">Buy now!</span></p>',
+        '<p><a href="x">The report that this text is about</a></p>',
+        f"<p>{running} <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math></p>",
+        f'<section id="related-work"><h2 id="search">Search</h2><p>{running}</p></section>',
+        '<div class="related-posts"><p>Another text</p></div>',
+    ]
+    wanted = [running, "The report that this text is about", f"{running} a=2", "Search", running]
+    assert main_text(f"<body><article>{''.join(parts)}</article></body>").split("\n") == wanted

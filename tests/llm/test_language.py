@@ -71,3 +71,15 @@ def test_every_stretch_of_a_text_counts():
     probabilities = pooled_probabilities(model, [mixed, b"", texts["aa"][1]])
     assert model.languages[probabilities[0].argmax()] == "bb" and probabilities[0][0] > 0.1
     assert probabilities[1].sum() == 0 and probabilities[2].argmax() == 0
+
+
+def test_documents_stay_where_no_language_is_known(make_docs):
+    docs = make_docs(["some words", None, "..."], langs=[None] * 3)
+    assert [r.text for r in language.keep_identified(docs).collect()] == ["some words"]
+
+
+def test_columns_named_like_the_predictions_stay(make_docs):
+    texts = ["the cat and the dog are in the house"] * 30 + ["der hund und die katze sind in dem haus"] * 30
+    docs = make_docs(texts, langs=["en"] * 30 + ["de"] * 30).selectExpr("*", "'s' AS score", "'p' AS lang_pred")
+    kept = language.keep_identified(docs)
+    assert kept.columns == docs.columns and {(r.score, r.lang_pred) for r in kept.collect()} == {("s", "p")}

@@ -44,3 +44,9 @@ def test_odd_rows(make_docs, odd_texts):
     rates = {r.source: r.rate for r in repetition_rates(docs).collect()}
     assert set(rates) == {None, "a"} and all(r > 0 for r in rates.values())
     assert mixed(docs.limit(0)).count() == 0 and mixed(docs, {"none": 1}).count() == 0
+
+
+def test_columns_named_like_the_added_ones_stay(make_docs):
+    docs = make_docs(["one", "two"]).selectExpr("doc_id", "text", "source", "'r' AS rate", "'c' AS copy")
+    rows = mixed(docs, total=20.0).collect()
+    assert rows and {(r.rate, r["copy"]) for r in rows} == {("r", "c")}
