@@ -30,7 +30,8 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: A match of ``SPLIT`` depends on no character further than this behind its end.
 _LOOKAHEAD = 3
 
-_CACHED_WORDS = 1_500_000
+_CACHED_WORDS = 1_000_000
+_SLICE_BYTES = 4 << 20  # of texts encoded at once
 _CACHED_PAIRS = 4_000_000
 
 
@@ -209,32 +210,41 @@ def _vocabulary_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def encoded(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def _as_binary(numbers: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of 32-bit numbers, cut behind each of ``ends``."""
+    offsets = pa.py_buffer(np.append(0, 4 * ends).astype("i4"))
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(numbers)])
+
+
+def _decode(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
+    return pa.array([vocabulary.decode(np.frombuffer(i.as_buffer(), "<u4").tolist()) for i in ids], pa.binary())
+
+
+def encoded(docs: DataFrame, vocabulary: str | None = None, decode: bool = False) -> DataFrame:
     """``doc_id`` and the token ids of each text, as ``ids``: little-endian unsigned 32-bit numbers.
 
     ``vocabulary`` is a file of base64 tokens and their ranks, by default ``byte_bpe_50k.tiktoken`` in the folder
     that the environment variable ``TOKENIZER_DIR`` names on the executors. Every row gives one row; NULL and empty
-    texts have no ids, and the names of special tokens are plain text.
+    texts have no ids, and the names of special tokens are plain text. With ``decode``, the column ``data`` of
+    :func:`decoded` is added in the same pass.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(_vocabulary_path(vocabulary))
-        for batch in text_slices(batches):
-            found, ends = encoder.encode_all(batch.column("text"))
-            offsets = pa.py_buffer(np.append(0, 4 * ends).astype("i4"))
-            ids = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, offsets, pa.py_buffer(found)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
+        for batch in text_slices(batches, _SLICE_BYTES):
+            ids = _as_binary(*encoder.encode_all(batch.column("text")))
+            columns = {"doc_id": batch.column("doc_id"), "ids": ids} | ({"data": _decode(encoder.vocabulary, ids)} if decode else {})
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary" + ", data binary" * decode)
 
 
 def decoded(ids: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """The rows of :func:`encoded` with ``data``, the bytes that the ids stand for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = _encoder(_vocabulary_path(vocabulary)).vocabulary.decode
+        known = _encoder(_vocabulary_path(vocabulary)).vocabulary
         for batch in batches:
-            data = pa.array([decode(np.frombuffer(i.as_buffer(), "<u4").tolist()) for i in batch.column("ids")], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, data], names=["doc_id", "ids", "data"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decode(known, batch.column("ids"))], names=["doc_id", "ids", "data"])
 
     return ids.mapInArrow(run, "doc_id long, ids binary, data binary")

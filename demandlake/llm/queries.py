@@ -69,7 +69,7 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Checksums of every document's token ids and of the bytes that these ids decode to."""
-    found = prefix_bpe.decoded(prefix_bpe.encoded(_table(spark, sf_dir, "documents")))
+    found = prefix_bpe.encoded(_table(spark, sf_dir, "documents"), decode=True)
     return found.select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),

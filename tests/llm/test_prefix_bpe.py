@@ -75,4 +75,5 @@ def test_every_row_keeps_its_text(make_docs, odd_texts, library, monkeypatch):
     docs = make_docs(texts + texts[:3], ids=[None, *range(1, len(texts)), 1, 1, 2])
     wanted = sorted((str(r.doc_id), np.array(library.encode_ordinary(r.text or ""), "<u4").tobytes(), (r.text or "").encode()) for r in docs.collect())
     assert sorted((str(r.doc_id), bytes(r.ids), bytes(r.data)) for r in decoded(encoded(docs)).collect()) == wanted
+    assert sorted((str(r.doc_id), bytes(r.ids), bytes(r.data)) for r in encoded(docs, decode=True).collect()) == wanted
     assert decoded(encoded(docs.limit(0))).count() == 0
