@@ -40,7 +40,7 @@ def season_adjusted_shift_of(trips: DataFrame, prior_trips: DataFrame, start: da
     return means.select(
         "pickup_zone_id", before, after, pct_change("avg_daily_trips_before", "avg_daily_trips_after").alias("pct_change"),
         prior_before, prior_after, pct_change("prior_avg_before", "prior_avg_after").alias("prior_pct_change"), net.alias("net_ratio"),
-    )
+    )
 
 
 WEATHER = ("mean_temp_c", "precipitation_mm", "snowfall_cm")
