@@ -16,7 +16,8 @@ that closes windows after a lateness allowance.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -137,13 +138,31 @@ def stream_clean_trips(spark: SparkSession, files: ArrivingFiles, lake: Lakehous
     )
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in the body keep their state on the executors' disks instead of in memory. One that goes on from
+    a checkpoint stays with the store it began with."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 def stream_dedup_trips(spark: SparkSession, files: ArrivingFiles, path: str, checkpoint: str) -> None:
     """Pass each distinct raw record once; a copy is dropped however late it arrives.
 
-    The seen-row state lives in the checkpointed state store, hash-partitioned by the whole row.
+    The seen-row state lives in the checkpointed state store, hash-partitioned by the whole row. It grows with every
+    distinct record, so it is kept on disk.
     """
     deduped = raw_stream(spark, files).dropDuplicates()
-    run_until_caught_up(_append_files(deduped, path, checkpoint))
+    with state_on_disk(spark):
+        run_until_caught_up(_append_files(deduped, path, checkpoint))
 
 
 def stream_late_rows(spark: SparkSession, files: ArrivingFiles, path: str, checkpoint: str) -> None:
