@@ -1,10 +1,13 @@
-"""Score texts with a byte-level language model that mixes the predictions of several contexts.
+"""Score texts with a language model that mixes the predictions of several contexts, within and across words.
 
-The model predicts a word bit by bit. Each of its predictors knows how often a bit was one after some
-hashed context: the last few bytes, or all of the word so far. Their log odds are added with weights that a
-gate picks by the place in the word and in the byte; the weights are learned online, after every batch of
-words, and a last table corrects the mixed odds where they proved too high or too low. As contexts do not
-reach beyond the word, each different word is scored once, however many documents use it.
+Across words, a first bit says whether the next word is the one that mostly follows the two or three words
+before it. Every occurrence of these contexts in the corpus counts: tasks exchange hashes of them, so that what
+is known grows with the corpus and no task needs all of it. A text to learn from is judged by the other
+occurrences, never by its own.
+
+A word that was not guessed is looked up among the common ones or spelled, bit by bit. Each predictor of a bit knows how
+often it was one after some hashed context: the last few bytes, or all of the word so far. Log odds are added with
+weights that a gate picks, learned online, and a last table corrects the mixed odds where they proved wrong.
 """
 
 from __future__ import annotations
@@ -15,16 +18,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.llm.language import is_held_out
-from demandlake.llm.text import stored
+from demandlake.llm.text import stored, text_slices
+from demandlake.llm.word_contexts import STEPS, chances, context_keys, judge_contexts, word_hashes
 
 #: Bytes of context for each predictor (None: the whole word so far) and the base-2 logarithm of its table size.
 CONTEXTS: tuple[tuple[int | None, int], ...] = ((1, 14), (2, 18), (4, 21), (None, 21))
 #: Words looked up within a task, the most frequent ones; all others are joined.
 COMMON_WORDS = 100_000
+#: Words with their contexts that a task judges at once.
+CONTEXTS_PER_TASK = 2_000_000
 PRIOR = 0.4
 LEARNING_RATE = 0.3
 _BLOCK = 1 << 10
@@ -217,6 +224,75 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
+@dataclass
+class CommonWords:
+    """The most frequent words: how often each was seen, and its log10 probability without any context.
+
+    A common word is either picked by its count or spelled, any other word is spelled. ``total`` counts all tokens.
+    """
+
+    words: pa.Array
+    counts: np.ndarray
+    total: int
+
+    def log10_probabilities(self, words: pa.Array, found: np.ndarray, model: ContextMixer) -> np.ndarray:
+        """Of distinct ``words``; ``found``: their places in the list, or -1."""
+        share = self.counts / (self.total + 1)
+        spelled = np.zeros(len(words))
+        for at in range(0, len(words), 5000):
+            spelled[at : at + 5000] = model.log10_probabilities(words[at : at + 5000].to_pylist())
+        picked = np.append(share, 0.0)[found]
+        with np.errstate(divide="ignore"):
+            return np.logaddexp(np.log(picked), np.log(1 - share.sum()) + spelled * np.log(10)) / np.log(10)
+
+
+def _read_texts(batches: Iterator[pa.RecordBatch], common: CommonWords, costs: np.ndarray, model: ContextMixer, parts: int, whole: float) -> Iterator[pa.RecordBatch]:
+    """Sums over the words of each text, as ``doc``, and its contexts for each of ``parts`` tasks."""
+    base = np.log10((common.counts + 0.5) / whole)
+    for batch in text_slices(batches, 8 << 20):
+        texts = [text_tokens(t.as_py()) for t in batch.column("text")]
+        sizes = np.fromiter(map(len, texts), "i8", len(texts))
+        coded = pa.array([w for words in texts for w in words], pa.binary()).dictionary_encode()
+        words, codes = coded.dictionary, coded.indices.to_numpy()
+        found = pc.fill_null(pc.index_in(words, common.words), -1).to_numpy()
+        rare = np.flatnonzero(found < 0)
+        cost = np.append(costs, 0)[found]
+        cost[rare] = word_costs(common.log10_probabilities(words.take(pa.array(rare)), found[rare], model))
+        starts = np.cumsum(sizes) - sizes
+        known = found[codes] >= 0
+        lengths = pc.binary_length(words).to_numpy()[codes]
+        rest = np.flatnonzero(~known)
+        ends = np.append(0, np.cumsum(~known))[np.append(starts, len(codes))]
+        total = lambda values: pa.array(np.add.reduceat(values, starts))
+        doc = pa.StructArray.from_arrays(
+            [
+                *(batch.column(c) for c in ("row", "doc_id", "held_out")),
+                pa.array(sizes),
+                pa.array(np.add.reduceat(lengths, starts) + sizes),
+                total(known.astype("i8")),
+                total(np.append(base, 0)[found][codes]),
+                total(-cost[codes] / STEPS),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.take(pa.array(codes[rest]))),
+            ],
+            names=["row", "doc_id", "held_out", "n_tokens", "n_bytes", "n_known", "base_score", "score", "rest"],
+        )
+        rows = batch.column("row").to_numpy()
+        none = pa.nulls(len(doc), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array((rows % parts).astype("i4")), doc, none, none, none], names=["part", "doc", "keys", "rows", "costs"])
+        learned = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+        seen = np.append(common.counts, 0)[found]
+        part, keys, at = context_keys(word_hashes(words.to_pylist())[codes], seen[codes], np.repeat(rows, sizes), np.repeat(starts, sizes), np.repeat(learned, sizes), parts)
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+        owner, price = np.repeat(rows, sizes)[at], np.minimum(cost[codes[at]], 65535).astype("u2")
+        blocks = [pa.array([a[i:j].tobytes() for i, j in zip(cuts, np.append(cuts[1:], len(part)))], pa.binary()) for a in (keys, owner, price)]
+        yield pa.RecordBatch.from_arrays([pa.array(part[cuts].astype("i4")), pa.nulls(len(cuts), doc.type), *blocks], names=["part", "doc", "keys", "rows", "costs"])
+
+
+def word_costs(log10_probabilities: np.ndarray) -> np.ndarray:
+    """Digits that words take, rounded up to whole steps: sums of them are exact in any order."""
+    return np.ceil(-log10_probabilities * STEPS).astype("i8")
+
+
 def text_scores(docs: DataFrame) -> DataFrame:
     """Score every whole text of ``docs``, learning from four fifths of them.
 
@@ -232,43 +308,27 @@ def text_scores(docs: DataFrame) -> DataFrame:
     words = stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     seen = words.where("n > 0")
     size = seen.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
-    model = spark.sparkContext.broadcast(train(seen))
     whole = size.tokens + 0.5 * (size.distinct + 1)
+    model = train(seen)
+    top = seen.where("n > 1").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    common = CommonWords(top.column("word").combine_chunks(), top.column("n").to_numpy(), size.tokens)
+    costs = word_costs(common.log10_probabilities(common.words, np.arange(len(common.words)), model))
+    sent = spark.sparkContext.broadcast((common, costs, model))
+    parts = 8 + size.tokens // CONTEXTS_PER_TASK
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 5000):
-                part = batch.slice(at, 5000)
-                found = model.value.log10_probabilities(part.column("word").to_pylist())
-                base = np.log10((part.column("n").to_numpy() + 0.5) / whole)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(base), pa.array(found)], names=["word", "n", "base", "score"])
-
-    scored = stored(words.mapInArrow(score, "word binary, n long, base double, score double"), "word-scores")
-    common = scored.where("n > 1").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
-    known = spark.sparkContext.broadcast({bytes(r.word): (r.base, r.score) for r in common})
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = known.value
-        for batch in batches:
-            out = []
-            for text in batch.column("text"):
-                tokens = text_tokens(text.as_py())
-                found = [table.get(t) for t in tokens]
-                rest = [t for t, f in zip(tokens, found) if f is None]
-                pairs = np.array([f for f in found if f is not None]).reshape(-1, 2).sum(0)
-                out.append((len(tokens), sum(map(len, tokens)) + len(tokens), len(tokens) - len(rest), *pairs.tolist(), rest))
-            columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())))] if out else []
-            if out:
-                yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), batch.column("held_out"), *columns], names=names)
-
-    names = ["row", "doc_id", "held_out", "n_tokens", "n_bytes", "n_known", "base_score", "score", "rest"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    shape = f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_bytes long, n_known long, base_score double, score double, rest array<binary>"
-    parts = stored(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(look_up, shape), "scores")
-    rare = parts.select("row", F.explode("rest").alias("word")).join(scored, "word").groupBy("row")
-    rare = rare.agg(F.sum((F.col("n") > 0).cast("long")).alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score"))
+    doc = f"doc struct<row: bigint, doc_id: {kind}, held_out: boolean, n_tokens: bigint, n_bytes: bigint, n_known: bigint, base_score: double, score: double, rest: array<binary>>"
+    read = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        lambda batches: _read_texts(batches, *sent.value, parts, whole), f"part int, {doc}, keys binary, rows binary, costs binary"
+    )
+    judged = stored(read.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(judge_contexts, f"{doc}, rows binary, states binary, costs binary"), "contexts")
+    guessed = chances(judged.where("doc IS NULL").select("rows", "states", "costs"))
+
+    own = judged.where("doc IS NOT NULL").select("doc.*")
+    rare = own.select("row", F.explode("rest").alias("word")).join(words, "word").groupBy("row")
+    rare = rare.agg(F.sum((F.col("n") > 0).cast("long")).alias("_known"), F.sum(F.log10((F.col("n") + 0.5) / whole)).alias("_base"))
     add = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
-    total = parts.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", add("n_known", "_known"), F.lit(size.tokens).cast("long").alias("train_tokens"), add("base_score", "_base"), add("score", "_score"), "n_bytes"
+    total = own.join(rare, "row", "left").join(guessed, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", add("n_known", "_known"), F.lit(size.tokens).cast("long").alias("train_tokens"), add("base_score", "_base"), add("score", "gain"), "n_bytes"
     )
     return total.withColumn("bits_per_byte", -F.col("score") * F.log2(F.lit(10.0)) / F.col("n_bytes")).drop("n_bytes")
