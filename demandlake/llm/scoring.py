@@ -29,9 +29,9 @@ from demandlake.llm.word_contexts import STEPS, chances, context_keys, judge_con
 #: Bytes of context for each predictor (None: the whole word so far) and the base-2 logarithm of its table size.
 CONTEXTS: tuple[tuple[int | None, int], ...] = ((1, 14), (2, 18), (4, 21), (None, 21))
 #: Words looked up within a task, the most frequent ones; all others are joined.
-COMMON_WORDS = 100_000
+COMMON_WORDS = 500_000
 #: Words with their contexts that a task judges at once.
-CONTEXTS_PER_TASK = 2_000_000
+CONTEXTS_PER_TASK = 1_000_000
 PRIOR = 0.4
 LEARNING_RATE = 0.3
 _BLOCK = 1 << 10
@@ -246,10 +246,10 @@ class CommonWords:
             return np.logaddexp(np.log(picked), np.log(1 - share.sum()) + spelled * np.log(10)) / np.log(10)
 
 
-def _read_texts(batches: Iterator[pa.RecordBatch], common: CommonWords, costs: np.ndarray, model: ContextMixer, parts: int, whole: float) -> Iterator[pa.RecordBatch]:
+def _read_texts(batches: Iterator[pa.RecordBatch], common: CommonWords, model: ContextMixer, costs: np.ndarray, parts: int, whole: float) -> Iterator[pa.RecordBatch]:
     """Sums over the words of each text, as ``doc``, and its contexts for each of ``parts`` tasks."""
     base = np.log10((common.counts + 0.5) / whole)
-    for batch in text_slices(batches, 8 << 20):
+    for batch in text_slices(batches, 4 << 20):
         texts = [text_tokens(t.as_py()) for t in batch.column("text")]
         sizes = np.fromiter(map(len, texts), "i8", len(texts))
         coded = pa.array([w for words in texts for w in words], pa.binary()).dictionary_encode()
@@ -312,14 +312,22 @@ def text_scores(docs: DataFrame) -> DataFrame:
     model = train(seen)
     top = seen.where("n > 1").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     common = CommonWords(top.column("word").combine_chunks(), top.column("n").to_numpy(), size.tokens)
-    costs = word_costs(common.log10_probabilities(common.words, np.arange(len(common.words)), model))
-    sent = spark.sparkContext.broadcast((common, costs, model))
+    known = spark.sparkContext.broadcast((common, model))
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed, speller = known.value
+        for batch in batches:
+            at = batch.column("id")
+            yield pa.RecordBatch.from_arrays([at, pa.array(word_costs(listed.log10_probabilities(listed.words.take(at), at.to_numpy(), speller)))], names=["id", "cost"])
+
+    priced = spark.range(len(common.words)).mapInArrow(price, "id long, cost long").toArrow().sort_by("id")
+    costs = spark.sparkContext.broadcast(priced.column("cost").to_numpy())
     parts = 8 + size.tokens // CONTEXTS_PER_TASK
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     doc = f"doc struct<row: bigint, doc_id: {kind}, held_out: boolean, n_tokens: bigint, n_bytes: bigint, n_known: bigint, base_score: double, score: double, rest: array<binary>>"
     read = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        lambda batches: _read_texts(batches, *sent.value, parts, whole), f"part int, {doc}, keys binary, rows binary, costs binary"
+        lambda batches: _read_texts(batches, *known.value, costs.value, parts, whole), f"part int, {doc}, keys binary, rows binary, costs binary"
     )
     judged = stored(read.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(judge_contexts, f"{doc}, rows binary, states binary, costs binary"), "contexts")
     guessed = chances(judged.where("doc IS NULL").select("rows", "states", "costs"))
