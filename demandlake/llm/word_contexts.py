@@ -24,12 +24,22 @@ _WORDS = (1 << _WORD_BITS) - 1
 _LEVELS = 32
 _GATES = 3
 _STATES = _GATES * _LEVELS * _LEVELS
+#: A row and how many elements in turn belong to it.
+_RUN = np.dtype([("row", "<i8"), ("n", "<u4")])
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), "u8", len(words))
 
 
+def pack_rows(rows: np.ndarray) -> bytes:
+    """The row of each element, equal neighbours as one run."""
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    runs = np.empty(len(starts), _RUN)
+    runs["row"], runs["n"] = rows[starts], np.diff(starts, append=len(rows))
+    return runs.tobytes()
+
+
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     mixed = (a ^ (b >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + b * np.uint64(0xC2B2AE3D27D4EB4F)
     return mixed ^ (mixed >> np.uint64(32))
@@ -102,11 +112,11 @@ def judge_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     part, blocks, kind = None, [], None
 
     def judged() -> pa.RecordBatch:
-        keys, rows, costs = (np.frombuffer(b"".join(b), t) for b, t in zip(zip(*blocks), ("u8", "i8", "u2")))
+        keys, runs, costs = (np.frombuffer(b"".join(b), t) for b, t in zip(zip(*blocks), ("u8", _RUN, "u2")))
+        rows = np.repeat(runs["row"], runs["n"])
         known, states = judge(keys)
-        order = known[np.argsort(rows[known], kind="stable")]
-        states = states[np.searchsorted(known, order)]
-        return pa.RecordBatch.from_arrays([pa.nulls(1, kind), *(pa.array([a.tobytes()]) for a in (rows[order], states, costs[order]))], names=names)
+        saved = np.where(states & 2, costs[known], 0).astype("u2")
+        return pa.RecordBatch.from_arrays([pa.nulls(1, kind), *(pa.array([b]) for b in (pack_rows(rows[known]), states.tobytes(), saved.tobytes()))], names=names)
 
     for batch in batches:
         kind = batch.column("doc").type
@@ -169,10 +179,10 @@ def chances(judged: DataFrame) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in zip(*(c.to_pylist() for c in batch.columns)):
-                rows, states, costs = (np.frombuffer(b, t) for b, t in zip(block, ("i8", "u2", "u2")))
-                if len(rows):
-                    gain = digits[states] + np.where(states & 2, costs / STEPS, 0)
-                    starts = np.flatnonzero(np.diff(rows, prepend=-1))
-                    yield pa.RecordBatch.from_arrays([pa.array(rows[starts]), pa.array(np.add.reduceat(gain, starts))], names=["row", "gain"])
+                runs, states, saved = (np.frombuffer(b, t) for b, t in zip(block, (_RUN, "u2", "u2")))
+                if len(runs):
+                    starts = np.cumsum(runs["n"], dtype="i8") - runs["n"]
+                    gain = np.add.reduceat(digits[states] + saved / STEPS, starts)
+                    yield pa.RecordBatch.from_arrays([pa.array(runs["row"].copy()), pa.array(gain)], names=["row", "gain"])
 
     return judged.mapInArrow(add, "row long, gain double").groupBy("row").agg(F.sum("gain").alias("gain"))
