@@ -5,11 +5,13 @@ from __future__ import annotations
 import shutil
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from demandlake import config
 from demandlake.plans import gold, silver
 from demandlake.sources.lake import Lakehouse, read_clean, read_quarantine
+from demandlake.streaming import queries
 from demandlake.streaming import trips as streams
 from demandlake.streaming.trips import ArrivingFiles
 from tests.compare import normalise
@@ -70,6 +72,27 @@ def test_demand_shift_stream_matches_batch(spark, small_dir, tmp_path):
     assert normalise(spark.read.parquet(out).collect()) == normalise(batch.collect())
 
 
+@pytest.fixture(scope="module")
+def table_folders(spark, small_dir, tmp_path_factory):
+    """The delivered tables as folders of several files each."""
+    folder = tmp_path_factory.mktemp("tables")
+    for name in (*config.TRIP_TABLES, config.ZONES_TABLE):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def _check_same_from_folders(query, spark, small_dir, table_folders):
+    """Tables of one file and of several give the same rows, and any at all; sums may differ in their last digits."""
+    one, several = (normalise(query(spark, folder).collect()) for folder in (small_dir, table_folders))
+    assert one and len(one) == len(several)
+    for a, b in zip(one, several):
+        assert all(x == pytest.approx(y, rel=1e-9) if isinstance(x, float) else x == y for x, y in zip(a, b))
+
+
+def test_demand_shift_stream_reads_tables_of_several_files(spark, small_dir, table_folders):
+    _check_same_from_folders(queries.stream_demand_shift, spark, small_dir, table_folders)
+
+
 def test_windowed_counts_close_windows_and_drop_later_rows(spark, tmp_path):
     folder = tmp_path / "arrivals"
     folder.mkdir()
