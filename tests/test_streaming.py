@@ -93,6 +93,10 @@ def test_demand_shift_stream_reads_tables_of_several_files(spark, small_dir, tab
     _check_same_from_folders(queries.stream_demand_shift, spark, small_dir, table_folders)
 
 
+def test_fee_summary_stream_reads_tables_of_several_files(spark, small_dir, table_folders):
+    _check_same_from_folders(queries.stream_monthly_fee_summary, spark, small_dir, table_folders)
+
+
 def test_windowed_counts_close_windows_and_drop_later_rows(spark, tmp_path):
     folder = tmp_path / "arrivals"
     folder.mkdir()
