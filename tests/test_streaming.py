@@ -101,6 +101,10 @@ def test_rejection_audit_stream_reads_tables_of_several_files(spark, small_dir,
     _check_same_from_folders(queries.stream_rejection_audit, spark, small_dir, table_folders)
 
 
+def test_hourly_metrics_stream_reads_tables_of_several_files(spark, small_dir, table_folders):
+    _check_same_from_folders(queries.stream_zone_hourly_metrics, spark, small_dir, table_folders)
+
+
 def test_windowed_counts_close_windows_and_drop_later_rows(spark, tmp_path):
     folder = tmp_path / "arrivals"
     folder.mkdir()
