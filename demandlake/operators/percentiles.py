@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlake.operators.joins import bounded_broadcast
-from demandlake.sources.fs import cut_lineage, shared_root
+from demandlake.sources.fs import cut_lineage, new_run_folder, shared_root
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df``, a small table, written to the shared folder and read back, so that Spark knows its size. A checkpoint
+    keeps the size estimated from the joins before it, and these estimates multiply from round to round."""
+    path = new_run_folder(df.sparkSession, "percentiles")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def exact_percentiles(
@@ -56,7 +64,7 @@ def exact_percentiles(
     ))
     widest = stats.agg(F.max("_distinct")).first()[0] or 0
     if widest <= final_rows:
-        return cut_lineage(_rank_directly(counts, stats, group, quantiles, count_name))
+        return _stored(_rank_directly(counts, stats, group, quantiles, count_name))
 
     per_q = F.explode(F.array(*[F.struct(F.lit(k).alias("q"), F.lit(float(p)).alias("p")) for k, p in quantiles.items()]))
     brackets = stats.select(*group, "_n", "_nan", "_lo", "_hi", "_distinct", per_q.alias("_qq")).select(
@@ -64,7 +72,7 @@ def exact_percentiles(
         F.greatest(F.ceil(F.col("_qq.p") * F.col("_n")), F.lit(1)).cast("long").alias("_t"),
         F.lit(0).cast("long").alias("_below"), F.col("_distinct").alias("_cnt"),
     )
-    brackets = cut_lineage(brackets)
+    brackets = _stored(brackets)
     keys = [*group, "_q"]
     is_nan_answer = F.col("_t") > F.col("_n") - F.col("_nan")
     narrow_enough = (F.col("_cnt") <= final_rows) | (F.col("_lo") == F.col("_hi")) | is_nan_answer
@@ -87,7 +95,7 @@ def exact_percentiles(
             *keys, F.col("_bmin").alias("_nlo"), F.col("_bmax").alias("_nhi"),
             (F.col("_below") + F.col("_upto") - F.col("_k")).alias("_nbelow"), F.col("_d").alias("_ncnt"),
         )
-        brackets = cut_lineage(brackets.join(chosen, keys, "left").select(
+        brackets = _stored(brackets.join(chosen, keys, "left").select(
             *group, "_n", "_nan", F.coalesce("_nlo", "_lo").alias("_lo"), F.coalesce("_nhi", "_hi").alias("_hi"), "_q", "_t",
             F.coalesce("_nbelow", "_below").alias("_below"), F.coalesce("_ncnt", "_cnt").alias("_cnt"),
         ))
@@ -107,7 +115,7 @@ def exact_percentiles(
     answers = settled.join(ranked, keys, "left").select(*keys, F.coalesce("_single", "_ranked").alias("_answer"))
     wide = answers.groupBy(*group).agg(*[F.max(F.when(F.col("_q") == k, F.col("_answer"))).alias(k) for k in quantiles])
     result = stats.select(*group, "_n").join(wide, group).select(*group, F.col("_n").alias(count_name), *quantiles.keys())
-    return cut_lineage(result)
+    return _stored(result)
 
 
 def _rank_directly(

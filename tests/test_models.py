@@ -219,6 +219,13 @@ def test_exact_percentiles_refine_large_groups_exactly(spark):
             assert (math.isnan(expected) and math.isnan(value)) or value == expected, (g, name, value, expected)
 
 
+def test_exact_percentiles_refine_over_many_rounds(spark):
+    from demandlake.operators.percentiles import exact_percentiles
+
+    df = spark.createDataFrame([(1, float(2**i)) for i in range(40)], "g int, v double")  # each round drops one value
+    assert exact_percentiles(df, ["g"], "v", {"low": 0.1}, final_rows=3, bins=2, max_rounds=9).collect() == [(1, 40, 8.0)]
+
+
 def test_shift_significance_matches_a_direct_welch_computation(spark, small_dir):
     from demandlake.plans import gold
 
