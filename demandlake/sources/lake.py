@@ -11,7 +11,8 @@ its own rows and nobody else's.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -71,6 +72,27 @@ class Lakehouse:
         return fs.join(self.root, "gold", table)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """The session's setting ``name`` is ``value`` while the body runs."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+#: Folders that a task writes to side by side; the rows of any further ones are sorted first.
+OPEN_FOLDERS = 64
+
+
+def folders_side_by_side(spark: SparkSession):
+    """Tasks that write a partitioned table in the body keep a file open per folder, instead of first sorting all their
+    rows by folder in memory."""
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FOLDERS))
+
+
 def write_counted(
     df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False, fmt: str = "parquet"
 ) -> int:
@@ -81,7 +103,8 @@ def write_counted(
         writer = writer.partitionBy(*partition_by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.format(fmt).save(path)
+    with folders_side_by_side(df.sparkSession) if partition_by else nullcontext():
+        writer.format(fmt).save(path)
     return int(obs.get.get("rows", 0) or 0)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.sources import fs
-from demandlake.sources.lake import Lakehouse, write_counted
+from demandlake.sources.lake import Lakehouse, folders_side_by_side, write_counted
 from demandlake.sources.trips import LANDED_MARKER, MONTH_FOLDER_KEY, MissingMonthError, PublishedTrips, resolve_months
 from demandlake.sources.zones import read_zone_lookup
 
@@ -115,7 +115,7 @@ def land_months(
         for copy, part in enumerate(owners[m], start=1):
             by_part.setdefault((part, copy), []).append(m)
     copied = dict.fromkeys(to_copy, 0)
-    with ThreadPoolExecutor(max_workers=max(1, len(by_part))) as pool:
+    with folders_side_by_side(spark), ThreadPoolExecutor(max_workers=max(1, len(by_part))) as pool:
         for counts in pool.map(lambda item: _copy_months(spark, *item[0], item[1], lake), by_part.items()):
             for m, rows in counts.items():
                 copied[m] += rows

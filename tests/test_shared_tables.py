@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from demandlake import config
@@ -78,11 +79,25 @@ def test_a_stopped_replacement_is_noticed_until_it_is_repeated(spark, small_dir,
     assert normalise(read_clean(spark, lake).collect()) == normalise(silver.clean_trips(spark, small_dir).collect())
 
 
+def test_months_are_written_side_by_side_instead_of_sorted(spark, small_dir, tmp_path, monkeypatch):
+    name, save, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.save, {}
+
+    def noted(writer, path):
+        seen[path] = int(spark.conf.get(name))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    lake = Lakehouse(str(tmp_path / "lake"))
+    refresh.full_refresh(spark, refresh.RawInputs.in_folder(small_dir), lake)
+    assert min(seen[lake.landing.trips_root], seen[lake.clean_path]) >= len(config.DEFAULT_MONTHS)
+    assert spark.conf.get(name) == "0"
+
+
 def test_new_months_are_found_added_once_and_finished_after_a_stop(spark, small_dir, tmp_path, monkeypatch):
     lake, inputs = Lakehouse(str(tmp_path / "lake")), refresh.RawInputs.in_folder(small_dir)
     refresh.full_refresh(spark, inputs, lake)
     with monkeypatch.context() as patched:
-        patched.setattr(refresh, "gold_refresh", lambda *_: 1 / 0)  # stops after the clean table
+        patched.setattr(refresh, "update_gold", lambda *_: 1 / 0)  # stops after the clean table
         with pytest.raises(ZeroDivisionError):
             refresh.refresh_new_months(spark, inputs, lake)
     second = refresh.refresh_new_months(spark, inputs, lake)
