@@ -8,7 +8,7 @@ import pytest
 
 from demandlake.llm import scoring
 from demandlake.llm.scoring import text_scores, text_tokens, train
-from demandlake.llm.word_contexts import chances, context_keys, guesses, judge, mixed_chances, pack_rows, unpack_rows
+from demandlake.llm.word_contexts import chances, context_keys, guesses, judge, mixed_chances, pack, pack_rows, unpack, unpack_rows
 
 
 def test_counts_and_base_score_match_a_plain_count(make_docs, odd_texts, monkeypatch):
@@ -84,14 +84,20 @@ def test_rows_take_no_more_bytes_than_their_steps(step):
 
 def test_gains_of_a_text_are_added_up_over_all_parts(spark):
     """Texts 0 and 2 of two partitions, each judged in three parts; in each, the first guess is right and saves 1 digit."""
-    states, saved = np.array([43, 41, 41], "u2").tobytes(), np.array([512], "u2").tobytes()
+    states, saved = pack(np.array([43, 41, 41], "u2")), pack(np.array([512], "u2"))
     judged = [(source, pack_rows((source << 33) + np.array([0, 0, 2])), states, saved) for source in (0, 7) for _ in range(3)]
     gains = chances(spark.createDataFrame(judged, "source long, rows binary, states binary, costs binary"))
     found = {r.row: r.gain for r in gains.collect()}
     right = mixed_chances(*(np.where(np.arange(3072) == 10, n, 0) for n in (18, 6)))[10]
     wrong = math.log10(1 - right)
     first = 3 * (math.log10(right) + 1 + wrong)
-    assert found == pytest.approx({0: first, 2: 3 * wrong, 7 << 33: first, (7 << 33) + 2: 3 * wrong}, rel=1e-5)
+    assert found == pytest.approx({0: first, 2: 3 * wrong, 7 << 33: first, (7 << 33) + 2: 3 * wrong}, rel=1e-8)
+
+
+def test_packed_numbers_come_back_and_small_ones_take_few_bytes():
+    for numbers in (np.array([], "u2"), np.array([-1, 1 << 40], "i8"), np.random.default_rng(1).integers(0, 1000, 9000).astype("u2")):
+        assert unpack(pack(numbers), str(numbers.dtype)).tolist() == numbers.tolist()
+    assert len(pack(numbers)) < 0.75 * numbers.nbytes
 
 
 def test_word_order_and_repeated_texts_count(make_docs):
